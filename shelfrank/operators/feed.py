@@ -31,7 +31,7 @@ def filter_active(feed: DataFrame, active: DataFrame | None) -> DataFrame:
     no active list is given. ``default`` passes only if it is listed."""
     if active is None:
         return feed
-    return feed.join(active, "user_id", "left_semi")
+    return feed.join(active, "user_id", "left_semi").select(*feed.columns)
 
 
 def ttl_seconds(now: dt.datetime, days: int = 1) -> int | None:
