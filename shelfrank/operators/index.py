@@ -242,32 +242,46 @@ def index_summary(products: DataFrame, posting_rows: DataFrame) -> DataFrame:
 
 @dataclass
 class ProductIndex:
-    """A built index: its long tables and the tokenizer it was built with."""
+    """A built index: its long tables and the tokenizer it was built with.
+
+    ``products`` is the source table while the index is being built (None
+    once loaded from storage).
+    """
 
     postings: DataFrame
     docs: DataFrame
     forward: DataFrame
     tokenizer: Tokenizer
+    products: DataFrame | None = None
 
     def weights(self) -> DataFrame:
         return self.postings.select("term", "weight").distinct()
 
 
+def derive_from_postings(products: DataFrame, tokenizer: Tokenizer, posting_rows: DataFrame,
+                         weights: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The document table and the forward index from postings and the
+    products they were built from (``weights`` defaults to the postings')."""
+    norms = doc_norms(products, posting_rows)
+    one_row = (clean_products(products, tokenizer.marker)
+               .groupBy("doc_id").agg(F.min(F.struct("title", "hot")).alias("_r")))
+    docs = (one_row.join(norms, "doc_id")
+            .select("doc_id", F.col("_r.title").alias("title"), F.col("_r.hot").alias("hot"),
+                    "n_terms", "norm"))
+    if weights is None:
+        weights = posting_rows.select("term", "weight").distinct()
+    return docs, forward_index(products, tokenizer, weights)
+
+
 def build_product_index(products: DataFrame, tokenizer: Tokenizer | None = None) -> ProductIndex:
     """Tokenise once and derive postings, per-document norms and the forward
-    index (lazily; see :func:`shelfrank.sinks.index_store.store_index`)."""
+    index (lazily; :func:`shelfrank.sinks.index_store.store_index` stores it)."""
     tok = tokenizer or Tokenizer()
     tf = tf_rows(product_tokens(products, tok))
     weights = weights_from_tf(tf, products)
     post = tf.join(weights, "term").select("term", "doc_id", "tf", "weight")
-    norms = doc_norms(products, post)
-    forward = forward_index(products, tok, weights)
-    one_row = (clean_products(products, tok.marker)
-               .groupBy("doc_id").agg(F.min(F.struct("title", "hot")).alias("_r")))
-    docs = (one_row.join(norms, "doc_id")
-            .select("doc_id", F.col("_r.title").alias("title"), F.col("_r.hot").alias("hot"),
-                    "n_terms", "norm"))
-    return ProductIndex(postings=post, docs=docs, forward=forward, tokenizer=tok)
+    docs, forward = derive_from_postings(products, tok, post, weights)
+    return ProductIndex(postings=post, docs=docs, forward=forward, tokenizer=tok, products=products)
 
 
 def settings_frame(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:

@@ -20,7 +20,8 @@ WORK_DIR_KEY = "spark.shelfrank.workDir"
 
 
 def build_session(master: str | None = None, app_name: str = "shelfrank",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs are written for: AQE (partition
     coalescing, skew-join splitting, runtime broadcast choice), UTC session
     time and no web UI."""
@@ -34,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "shelfrank",
           .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        b = b.config("spark.driver.memory", driver_memory)
     return b.getOrCreate()
 
 

@@ -127,33 +127,36 @@ def read_score_lines(lines: DataFrame) -> DataFrame:
                         F.get(parts, 1).cast("double").alias("score"))
 
 
+def _term_and_rest(lines: DataFrame) -> DataFrame:
+    """``(term, rest)``: a line split once at its first tab. The split is
+    materialised before any explode so it runs once per line."""
+    return (lines.select(F.split(F.col("line"), "\t", 2).alias("_h"))
+            .select(F.col("_h")[0].alias("term"), F.col("_h")[1].alias("rest")))
+
+
 def read_weighted_index_lines(lines: DataFrame) -> DataFrame:
     """``(term, doc_id, weight)``: one row per ``doc_id,weight`` entry."""
-    head = F.split(F.col("line"), "\t", 2)
-    entries = lines.select(F.get(head, 0).alias("term"),
-                           F.explode(F.split(F.get(head, 1), ";")).alias("e"))
-    pair = F.split(F.col("e"), ",")
-    return entries.select("term", F.get(pair, 0).cast("long").alias("doc_id"),
-                          F.get(pair, 1).cast("double").alias("weight"))
+    entries = _term_and_rest(lines).select("term", F.explode(F.split("rest", ";")).alias("e"))
+    pair = entries.select("term", F.split("e", ",").alias("_p"))
+    return pair.select("term", F.col("_p")[0].cast("long").alias("doc_id"),
+                       F.col("_p")[1].cast("double").alias("weight"))
 
 
 def read_plain_index_lines(lines: DataFrame) -> DataFrame:
     """``(term, doc_id)``: split at the first tab, then on ``;`` - so the first
     entry of each line is kept like every other."""
-    head = F.split(F.col("line"), "\t", 2)
-    entries = lines.select(F.get(head, 0).alias("term"),
-                           F.explode(F.split(F.get(head, 1), ";")).alias("e"))
+    entries = _term_and_rest(lines).select("term", F.explode(F.split("rest", ";")).alias("e"))
     return entries.select("term", F.col("e").cast("long").alias("doc_id"))
 
 
 def read_forward_index_lines(lines: DataFrame) -> DataFrame:
     """``(doc_id, title, terms, hot)`` with terms in written order; empty
     title and hot read back as empty strings."""
-    parts = _tab_split(F.col("line"))
-    raw_terms = F.filter(F.split(F.get(parts, 2), ";"), lambda e: F.length(e) > 0)
-    terms = F.transform(raw_terms, lambda e: F.struct(
-        F.get(F.split(e, ","), 0).alias("term"),
-        F.get(F.split(e, ","), 1).cast("double").alias("weight")))
-    return lines.select(F.get(parts, 0).cast("long").alias("doc_id"),
-                        F.get(parts, 1).alias("title"), terms.alias("terms"),
-                        F.get(parts, 3).alias("hot"))
+    parts = lines.select(_tab_split(F.col("line")).alias("_f"))
+    raw_terms = F.filter(F.split(F.col("_f")[2], ";"), lambda e: F.length(e) > 0)
+    pairs = F.transform(raw_terms, lambda e: F.split(e, ","))
+    terms = F.transform(pairs, lambda p: F.struct(
+        p[0].alias("term"), p[1].cast("double").alias("weight")))
+    return parts.select(F.col("_f")[0].cast("long").alias("doc_id"),
+                        F.col("_f")[1].alias("title"), terms.alias("terms"),
+                        F.col("_f")[3].alias("hot"))
