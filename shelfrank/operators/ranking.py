@@ -99,3 +99,25 @@ def with_global_position(df: DataFrame, order: Sequence[Column],
             .withColumn(position_col,
                         (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast("long"))
             .drop("_mid", "_part", "_local", "_offset"))
+
+
+def rank_by_total_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                        rank_col: str = "rank") -> DataFrame:
+    """Number the rows of each key group from 1 in ``order`` with no limit,
+    without gathering a group in one task.
+
+    All rows are numbered in the total order (keys, then ``order``) by
+    :func:`with_global_position`, whose range partitioning splits a huge
+    group over many partitions. A row's rank is its position minus the first
+    position of its group, plus one. The first positions are a per-group
+    minimum (partial aggregation); they are attached per sorted partition and
+    group, so a group spanning many partitions is joined piece by piece.
+    """
+    total = [*(F.col(k).asc() for k in keys), *order]
+    positioned = with_global_position(df, total, "_pos").withColumn(
+        "_part", F.spark_partition_id())
+    firsts = positioned.groupBy(*keys).agg(F.min("_pos").alias("_first"))
+    pieces = positioned.select("_part", *keys).distinct().join(firsts, list(keys))
+    return (positioned.join(pieces, ["_part", *keys])
+            .withColumn(rank_col, (F.col("_pos") - F.col("_first") + 1).cast("int"))
+            .drop("_pos", "_part", "_first"))

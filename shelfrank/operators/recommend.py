@@ -5,10 +5,12 @@ carries one of an author's labels is a candidate, and the author's own notes
 are removed. The user-label-note graph is walked with two equi-joins.
 
 Scale notes: both sides of the label join are de-duplicated first, so each
-``(user, label, note)`` path is produced once; the final de-duplication runs
-with map-side partial aggregation on the ``(user_id, note_id)`` pair, which
-spreads even a very prolific author over all partitions. A hot label is split
-by AQE's skew-join handling rather than by hand.
+``(user, label, note)`` path is produced once. A label carried by very many
+notes is split into buckets by note id, with its users copied per bucket
+(:func:`shelfrank.operators.skew.salted_join`), so its pairs are made by many
+tasks. The final de-duplication runs with map-side partial aggregation on the
+``(user_id, note_id)`` pair, which spreads even a very prolific author over
+all partitions.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ranking import rank_within
+from shelfrank.operators.ranking import rank_by_total_order, rank_within
+from shelfrank.operators.skew import salted_join
 
 
 def own_notes(notes: DataFrame) -> DataFrame:
@@ -62,9 +65,9 @@ def user_label_set(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
 def label_candidates(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
     """Distinct ``(user_id, note_id)`` where the note carries one of the
     user's labels; own notes and notes absent from ``notes`` included."""
-    return (user_label_set(notes, note_labels)
-            .join(labelled_notes(note_labels), "label")
-            .select("user_id", "note_id").distinct())
+    pairs = salted_join(labelled_notes(note_labels), user_label_set(notes, note_labels),
+                        "label", spread_by="note_id")
+    return pairs.select("user_id", "note_id").distinct()
 
 
 def recommend_notes(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def weighted_recs(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
     profile = user_label_profile(notes, note_labels)
     note_counts = (note_labels.where(F.col("label").isNotNull())
                    .groupBy("note_id", "label").agg(F.count(F.lit(1)).alias("m")))
-    weights = (profile.join(note_counts, "label")
+    weights = (salted_join(note_counts, profile, "label", spread_by="note_id")
                .groupBy("user_id", "note_id")
                .agg(F.sum(F.col("n") * F.col("m")).alias("weight")))
     return weights.join(own_notes(notes), ["user_id", "note_id"], "left_anti")
@@ -89,11 +92,18 @@ def weighted_recs(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
 def rank_recs_by_quality(recs: DataFrame, scores: DataFrame, k: int | None = None) -> DataFrame:
     """Rank each user's recommended notes by note quality: score descending
     (-Infinity after every finite score), unscored notes last, ties by note
-    id. ``scores`` is ``(note_id, score)`` with one row per note; ``k`` keeps
-    ranks up to ``k`` (applied per map side before the shuffle)."""
+    id. ``scores`` is ``(note_id, score)`` with one row per note.
+
+    With ``k``, ranks up to ``k`` are kept by a window whose limit Spark
+    applies per map side. Without a limit, ranks come from a total-order
+    numbering, so a prolific author's list is ranked by many tasks.
+    """
     joined = recs.select("user_id", "note_id").join(scores, "note_id", "left")
-    ranked = rank_within(joined, ["user_id"],
-                         [F.col("score").desc_nulls_last(), F.col("note_id").asc()], k=k)
+    order = [F.col("score").desc_nulls_last(), F.col("note_id").asc()]
+    if k is None:
+        ranked = rank_by_total_order(joined, ["user_id"], order)
+    else:
+        ranked = rank_within(joined, ["user_id"], order, k=k)
     return ranked.select("user_id", "rank", "note_id", "score")
 
 

@@ -62,9 +62,6 @@ def test_batch_of_one_equals_single_search(spark, tables):
 def test_identical_texts_get_identical_answers(spark, tables):
     queries = load(spark, tables, "search_queries")
     got = product_search.batch_product_search(spark, tables).join(queries, "query_id")
-    per_text = defaultdict(set)
-    for r in got.collect():
-        per_text[r["text"]].add((r["query_id"],))
     answers = defaultdict(dict)
     for r in got.collect():
         answers[r["text"]].setdefault(r["query_id"], set()).add((r["rank"], r["doc_id"]))
@@ -189,3 +186,34 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, tables, name):
     plan = plan_text(job(name)(spark, tables))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{node} in {name}"
+
+
+def test_salted_join_equals_plain_join_when_keys_are_split(spark):
+    from shelfrank.operators.skew import salted_join
+    # One hot key holding most rows on both sides, plus a few cold keys.
+    notes = spark.range(0, 3000).select(
+        F.when(F.col("id") < 2500, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("label"),
+        F.col("id").alias("note_id"))
+    users = spark.range(0, 400).select(
+        F.when(F.col("id") < 300, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("label"),
+        (F.col("id") + 10_000).alias("user_id"))
+    plain = notes.join(users, "label").select("label", "note_id", "user_id")
+    salted = salted_join(notes, users, "label", spread_by="note_id", rows_per_bucket=100)
+    salted = salted.select("label", "note_id", "user_id")
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0
+
+
+def test_total_order_ranks_equal_window_ranks_for_a_hot_group(spark):
+    from pyspark.sql import Window
+    from shelfrank.operators.ranking import rank_by_total_order
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50).alias("user_id"),
+        F.col("id").alias("note_id"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.col("id") * 37 % 101).cast("double")).alias("score"),
+    ).repartition(6)
+    order = [F.col("score").desc_nulls_last(), F.col("note_id").asc()]
+    got = rank_by_total_order(df, ["user_id"], order)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert got.count() == 6000
