@@ -253,10 +253,17 @@ class ProductIndex:
     forward: DataFrame
     tokenizer: Tokenizer
     products: DataFrame | None = None
+    norms: DataFrame | None = None
 
     def weights(self) -> DataFrame:
         return self.postings.select("term", "weight").distinct()
 
+    def doc_norms(self) -> DataFrame:
+        """``(doc_id, norm)`` of every document with terms."""
+        if self.norms is not None:
+            return self.norms
+        return self.docs.select("doc_id", "norm")
+
 
 def derive_from_postings(products: DataFrame, tokenizer: Tokenizer, posting_rows: DataFrame,
                          weights: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -281,7 +288,9 @@ def build_product_index(products: DataFrame, tokenizer: Tokenizer | None = None)
     weights = weights_from_tf(tf, products)
     post = tf.join(weights, "term").select("term", "doc_id", "tf", "weight")
     docs, forward = derive_from_postings(products, tok, post, weights)
-    return ProductIndex(postings=post, docs=docs, forward=forward, tokenizer=tok, products=products)
+    norms = post.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    return ProductIndex(postings=post, docs=docs, forward=forward, tokenizer=tok, products=products,
+                        norms=norms)
 
 
 def settings_frame(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:

@@ -76,7 +76,7 @@ def score_signatures(index: ProductIndex, sigs: DataFrame, scorer: str = "cosine
     elif scorer == "weight_sum":
         score = F.col("tfw_sum").cast("double")
     else:
-        per_doc = per_doc.join(index.docs.select("doc_id", "norm"), "doc_id")
+        per_doc = per_doc.join(index.doc_norms(), "doc_id")
         score = F.when(F.col("norm") != 0,
                        F.col("w_sum") / F.sqrt(F.size("q_terms").cast("double")) / F.col("norm"))
     return per_doc.select("q_terms", "n_tokens", "doc_id", score.cast("double").alias("score"))

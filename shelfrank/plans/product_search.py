@@ -124,9 +124,9 @@ def _queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, tables_dir: str) -> ix.ProductIndex:
-    """Postings and norms for a job that needs them only transiently."""
-    products = _products(spark, tables_dir)
-    return ix.build_product_index(products)
+    """The index of a search job that answers stored queries in one run:
+    built in the same plan, where Spark reuses the shared counting stages."""
+    return ix.build_product_index(_products(spark, tables_dir))
 
 
 def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

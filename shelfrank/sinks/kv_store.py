@@ -13,6 +13,7 @@ the jobs and tests use when no external store is configured.
 from __future__ import annotations
 
 import json
+import logging
 import os
 import sys
 import time
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 BatchWriter = Callable[[list[dict]], None]
 
+log = logging.getLogger(__name__)
+
 # The partition writer runs in executor Python workers; ship this module's
 # code with it so the workers need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,4 +112,6 @@ def publish_rows(rows: DataFrame, store: BatchStore, batch_size: int = 50,
             write(batch)
 
     rows.foreachPartition(run)
-    return rows.count()
+    written = rows.count()
+    log.info("published %d rows in batches of at most %d", written, batch_size)
+    return written
