@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import java_trim
@@ -13,6 +13,21 @@ from shelfrank.functions.text import java_trim
 DEFAULT_SUFFIX = "_rec"
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A feed file of ``user \t value`` lines as ``(line_no, user_id, value)``
+    with trimmed user ids; ``line_no`` follows file order (file, then line)."""
+    lines = (spark.read.text(path)
+             .withColumn("line_no", F.monotonically_increasing_id()))
+    parts = lines.select("line_no", F.split(F.col("value"), "\t", 2).alias("_f"))
+    return parts.select("line_no", java_trim(F.col("_f")[0]).alias("user_id"),
+                        F.coalesce(F.col("_f")[1], F.lit("")).alias("value"))
+
+
+def read_active_users(spark: SparkSession, path: str) -> DataFrame:
+    """A text file of one user id per line as distinct trimmed non-empty ids."""
+    return active_ids(spark.read.text(path).withColumnRenamed("value", "user_id"))
+
+
 def trim_feed(rec_feed: DataFrame) -> DataFrame:
     """``(line_no, user_id, value)`` with user ids trimmed of every character
     up to U+0020 at both ends; values are copied as they are."""

@@ -175,6 +175,11 @@ def postings(tokens: DataFrame, products: DataFrame) -> DataFrame:
     return tf.join(weights_from_tf(tf, products), "term").select("term", "doc_id", "tf", "weight")
 
 
+def weight_tokens(tokens: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(doc_id, pos, term, weight)``: the corpus weight on every token."""
+    return tokens.join(weights.select("term", "weight"), "term").select("doc_id", "pos", "term", "weight")
+
+
 def doc_norms(products: DataFrame, posting_rows: DataFrame) -> DataFrame:
     """``(doc_id, n_terms, norm)`` per distinct doc id: the number of distinct
     terms and ``sqrt(sum weight^2)`` over them; 0 when there are none."""

@@ -106,12 +106,15 @@ def publish_rows(rows: DataFrame, store: BatchStore, batch_size: int = 50,
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
     write = store.batch_writer(version if version is not None else time.time_ns())
+    # Updated inside an action, so each successful task counts once.
+    counter = rows.sparkSession.sparkContext.accumulator(0)
 
     def run(partition):
         for batch in _batches(partition, batch_size):
             write(batch)
+            counter.add(len(batch))
 
     rows.foreachPartition(run)
-    written = rows.count()
+    written = counter.value
     log.info("published %d rows in batches of at most %d", written, batch_size)
     return written

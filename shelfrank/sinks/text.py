@@ -160,3 +160,53 @@ def read_forward_index_lines(lines: DataFrame) -> DataFrame:
     return parts.select(F.col("_f")[0].cast("long").alias("doc_id"),
                         F.col("_f")[1].alias("title"), terms.alias("terms"),
                         F.col("_f")[3].alias("hot"))
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """``(item_id, score)`` from stored score lines."""
+    return read_score_lines(read_lines(spark, path))
+
+
+def read_weighted_index(spark: SparkSession, path: str) -> DataFrame:
+    """``(term, doc_id, weight)`` from a stored weighted index, one row per posting."""
+    return read_weighted_index_lines(read_lines(spark, path))
+
+
+def read_plain_index(spark: SparkSession, path: str) -> DataFrame:
+    """``(term, doc_id)`` from a stored plain index."""
+    return read_plain_index_lines(read_lines(spark, path))
+
+
+def read_forward_index(spark: SparkSession, path: str) -> DataFrame:
+    """``(doc_id, title, terms, hot)`` from a stored forward index."""
+    return read_forward_index_lines(read_lines(spark, path))
+
+
+def write_scores(scores: DataFrame, path: str, whole: bool = False) -> None:
+    """Write ``id \t score`` lines; refuses an existing output."""
+    write_lines(score_lines(scores, whole=whole), path)
+
+
+def write_top_feed(top: DataFrame, path: str, key: str = "default") -> None:
+    """Write the one-line top feed; refuses an existing output."""
+    write_lines(top_feed_line(top, key), path, num_files=1)
+
+
+def write_user_recs(rec_lists: DataFrame, path: str) -> None:
+    """Write one ``user_id \t id,id,...`` line per user."""
+    write_lines(user_rec_lines(rec_lists), path)
+
+
+def write_inverted_index(index: DataFrame, path: str, weighted: bool = True) -> None:
+    """Write a nested index as text: weighted ``(term, postings)`` or plain ``(term, doc_ids)``."""
+    write_lines(weighted_index_lines(index) if weighted else plain_index_lines(index), path)
+
+
+def write_forward_index(forward: DataFrame, path: str) -> None:
+    """Write the forward index as text; fails on fields holding a delimiter."""
+    write_lines(forward_index_lines(forward), path)
+
+
+def write_note_extract(notes: DataFrame, path: str) -> None:
+    """Write ``(note_id,content,rating,update_time)`` tuples; refuses an existing output."""
+    write_lines(note_extract_lines(notes), path)

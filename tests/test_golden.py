@@ -278,3 +278,26 @@ def test_publish_sends_batches_of_fifty(spark, tmp_path):
     publish_rows(spark.createDataFrame([("k1", "new", 5)], "key string, value string, ttl_seconds long"),
                  store, version=2)
     assert as_map(store.read(spark), "key", "value")["k1"] == "new"
+
+
+def test_text_files_round_trip(spark, tmp_path):
+    scores = spark.createDataFrame([(1, 1e-4), (2, float("-inf")), (3, 3.0)], "item_id long, score double")
+    path = str(tmp_path / "scores")
+    text.write_scores(scores, path)
+    back = {r["item_id"]: r["score"] for r in text.read_scores(spark, path).collect()}
+    assert back == {1: 1e-4, 2: float("-inf"), 3: 3.0}
+    assert sorted(r["value"] for r in spark.read.text(path).collect()) == ["1\t1.0E-4", "2\t-Infinity", "3\t3.0"]
+    with pytest.raises(Exception):
+        text.write_scores(scores, path)
+
+
+def test_feed_and_active_user_files(spark, tmp_path):
+    f = tmp_path / "feed.txt"
+    f.write_text("u1\ta\n u2 \tb\nu1\tc\ndefault\td\n", encoding="utf-8")
+    a = tmp_path / "active.txt"
+    a.write_text("u1\n\n u1 \n", encoding="utf-8")
+    rows = feed.read_feed(spark, str(f))
+    active = feed.read_active_users(spark, str(a))
+    now = dt.datetime(2024, 1, 30, 10, 30, tzinfo=dt.timezone.utc)
+    got = feed.feed_rows(feed.filter_active(rows, active), now).collect()
+    assert [tuple(r) for r in got] == [("u1_rec", "c", 52200)]
