@@ -15,11 +15,13 @@ DEFAULT_SUFFIX = "_rec"
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """A feed file of ``user \t value`` lines as ``(line_no, user_id, value)``
-    with trimmed user ids; ``line_no`` follows file order (file, then line)."""
-    lines = (spark.read.text(path)
-             .withColumn("line_no", F.monotonically_increasing_id()))
-    parts = lines.select("line_no", F.split(F.col("value"), "\t", 2).alias("_f"))
-    return parts.select("line_no", java_trim(F.col("_f")[0]).alias("user_id"),
+    with trimmed user ids. ``line_no`` orders lines as the files hold them:
+    by file, then by position within the file."""
+    lines = spark.read.text(path).select(
+        F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("block"),
+                 F.monotonically_increasing_id().alias("row")).alias("line_no"),
+        F.split(F.col("value"), "\t", 2).alias("_f"))
+    return lines.select("line_no", java_trim(F.col("_f")[0]).alias("user_id"),
                         F.coalesce(F.col("_f")[1], F.lit("")).alias("value"))
 
 

@@ -53,6 +53,11 @@ def query_signatures(queries: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         F.size("toks").alias("n_tokens"))
 
 
+def lookup_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Postings whose term is one of ``terms`` (exact match, any term)."""
+    return postings.join(terms.select("term").distinct(), "term", "left_semi")
+
+
 def _matches(index: ProductIndex, sigs: DataFrame) -> DataFrame:
     """Matching postings per distinct signature:
     ``(q_terms, n_tokens, term, doc_id, tf, weight)``."""
