@@ -203,3 +203,19 @@ def note_extract_export(spark: SparkSession, tables_dir: str, out_path: str | No
     # Content may hold newlines, so the stored file is not one line per note;
     # the returned rows are the lines as built.
     return lines
+
+
+def note_quality_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author: distinct notes, how many have a finite best score, the
+    best score and the mean of finite best scores (NULL without any), to
+    rank authors for the home page."""
+    notes = load(spark, tables_dir, "notes")
+    best = quality.best_note_scores(notes)
+    authors = notes.select("user_id", "note_id").distinct()
+    finite = F.col("score") > F.lit(float("-inf"))
+    return (authors.join(best, "note_id", "left")
+            .groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_notes"),
+                 F.count(F.when(finite, 1)).alias("n_scored"),
+                 F.max("score").alias("best_score"),
+                 F.avg(F.when(finite, F.col("score"))).alias("mean_score")))

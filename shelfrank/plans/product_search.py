@@ -245,3 +245,15 @@ def plain_index_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFram
 def stored_index(spark: SparkSession, path: str) -> ix.ProductIndex:
     """Open an index stored by :func:`build_and_store`."""
     return load_index(spark, path)
+
+
+def zero_result_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Query texts with terms whose queries match no product title, with how
+    often each text was asked, to find gaps in the catalogue."""
+    queries = _queries(spark, tables_dir)
+    counts = search.candidate_counts(_index(spark, tables_dir), queries)
+    with_terms = search.query_signatures(queries, ix.Tokenizer()).select("query_id")
+    return (counts.where(F.col("n_candidates") == 0)
+            .join(with_terms, "query_id", "left_semi")
+            .join(queries.select("query_id", "text"), "query_id")
+            .groupBy("text").agg(F.count(F.lit(1)).alias("n_asked")))

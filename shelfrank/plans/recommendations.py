@@ -119,3 +119,30 @@ def list_recommendation(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     ranked = ranking.rank_within(scored, ["user_id"],
                                  [F.col("score").desc(), F.col("list_id").asc()], k=k)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "list_id", "score")
+
+
+def label_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per non-NULL label: distinct notes carrying it and distinct authors of
+    those notes (notes absent from the notes table add no author), to choose
+    which labelled shelves to show. Both counts combine map-side."""
+    notes, note_labels = _inputs(spark, tables_dir)
+    labelled = recommend.labelled_notes(note_labels)
+    n_notes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n_notes"))
+    n_authors = (recommend.user_label_set(notes, note_labels)
+                 .groupBy("label").agg(F.count(F.lit(1)).alias("n_authors")))
+    return (n_notes.join(n_authors, "label", "left")
+            .select("label", "n_notes", F.coalesce("n_authors", F.lit(0)).cast("long").alias("n_authors")))
+
+
+def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: authors, authors with at least one recommendation, their
+    share, and the smallest, mean and largest recommendation count."""
+    notes, note_labels = _inputs(spark, tables_dir)
+    per_user = (recommend.recommend_notes(notes, note_labels)
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
+    stats = per_user.agg(F.count(F.lit(1)).alias("n_with_recs"), F.min("n").alias("min_recs"),
+                         F.avg("n").alias("mean_recs"), F.max("n").alias("max_recs"))
+    n_authors = notes.select(F.count_distinct("user_id")).scalar()
+    return stats.select(n_authors.alias("n_authors"), "n_with_recs",
+                        (F.col("n_with_recs") / n_authors).alias("share_with_recs"),
+                        "min_recs", "mean_recs", "max_recs")
