@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,7 +84,13 @@ def with_global_position(df: DataFrame, order: Sequence[Column],
     small row per partition - give each partition's starting position.
     """
     checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    # The range sort samples its input before sorting it; keep the input for
+    # the second pass instead of computing it twice (it spills to disk).
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = source.orderBy(*order).checkpoint(eager=True)
+    finally:
+        source.unpersist()
     with_id = ordered.withColumn("_mid", F.monotonically_increasing_id())
     with_id = with_id.select(
         "*",

@@ -2,12 +2,17 @@
 
 A join whose key holds a large share of both sides produces, for that key,
 every pair of its rows; in a plain shuffle join all of those pairs are made
-by one task. :func:`salted_join` gives each key a number of buckets that
-grows with its row count on the split side: those rows are spread over the
-buckets by a hash of a row column, the other side's rows of the key are
-copied once per bucket, and the join runs on ``(key, bucket)``. Keys with few
-rows keep one bucket, so only hot keys are copied. The result is the same
-set of joined rows.
+by one task. :func:`salted_join` splits only the hot keys: a key with more
+than ``rows_per_bucket`` rows on the split side gets one bucket per
+``rows_per_bucket`` rows (at most ``max_buckets``); its split-side rows are
+spread over the buckets by a hash of a row column, its rows on the other side
+are copied once per bucket, and the join runs on ``(key, bucket)``. Every
+other key keeps bucket 0 and is joined as usual. The result is the same set
+of joined rows.
+
+The table of hot keys holds at most ``rows / rows_per_bucket`` rows, a bound
+that does not depend on how the data is skewed, so it is broadcast to both
+sides and neither side is shuffled to attach buckets.
 """
 
 from __future__ import annotations
@@ -21,25 +26,28 @@ DEFAULT_ROWS_PER_BUCKET = 50_000
 DEFAULT_MAX_BUCKETS = 256
 
 
-def bucket_counts(split: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                  max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
-    """``(key, _buckets)``: how many buckets each key of ``split`` gets."""
+def hot_keys(split: DataFrame, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+             max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+    """``(key, _buckets)`` for keys holding more than ``rows_per_bucket`` rows
+    of ``split``; the count combines map-side."""
     n = F.count(F.lit(1))
-    buckets = F.least(F.greatest(F.ceil(n / F.lit(rows_per_bucket)), F.lit(1)), F.lit(max_buckets))
-    return split.groupBy(key).agg(buckets.cast("int").alias("_buckets"))
+    counts = split.groupBy(key).agg(n.alias("_n"))
+    buckets = F.least(F.ceil(F.col("_n") / F.lit(rows_per_bucket)), F.lit(max_buckets)).cast("int")
+    return counts.where(F.col("_n") > rows_per_bucket).select(key, buckets.alias("_buckets"))
 
 
 def salted_join(split: DataFrame, copied: DataFrame, key: str, spread_by: str,
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                 max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
     """Inner equi-join of ``split`` and ``copied`` on ``key`` with hot keys
-    split into buckets. ``split`` rows are spread by a hash of ``spread_by``;
-    ``copied`` rows are repeated once per bucket of their key."""
-    buckets = bucket_counts(split, key, rows_per_bucket, max_buckets)
-    split_b = (split.join(buckets, key)
-               .withColumn("_bucket", F.pmod(F.xxhash64(F.col(spread_by)), F.col("_buckets")).cast("int"))
+    split into buckets. ``split`` rows of a hot key are spread by a hash of
+    ``spread_by``; ``copied`` rows of a hot key are repeated once per bucket."""
+    hot = F.broadcast(hot_keys(split, key, rows_per_bucket, max_buckets))
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    split_b = (split.join(hot, key, "left")
+               .withColumn("_bucket", F.pmod(F.xxhash64(F.col(spread_by)), buckets).cast("int"))
                .drop("_buckets"))
-    copied_b = (copied.join(buckets, key)
-                .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
+    copied_b = (copied.join(hot, key, "left")
+                .withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
                 .drop("_buckets"))
     return split_b.join(copied_b, [key, "_bucket"]).drop("_bucket")
