@@ -58,19 +58,22 @@ def _quote(s: str) -> str:
 
 
 def dictionary_pattern(words: Iterable[str]) -> str:
-    """Java regex that, applied with ``regexp_extract_all`` to one run of
-    letters and digits, cuts it left to right into the shortest dictionary
-    word starting at each position, or one code point when none starts there.
-
-    The words are laid out as a trie whose "word ends here" branch is tried
-    before any longer continuation, so the first match found at a position is
-    the shortest word, and matching costs the word length rather than the
+    """Java regex that, applied with ``regexp_extract_all`` to lower-cased
+    text, cuts every run of letters and digits left to right into the
+    shortest dictionary word starting at each position, or one code point
+    when none starts there; other characters are skipped.
+
+    Only words made of letters and digits can lie inside a run, so others
+    are left out, and no word can reach across a separator. The words are
+    laid out as a trie whose "word ends here" branch is tried before any
+    longer continuation, so the first match found at a position is the
+    shortest word, and matching costs the word length rather than the
     dictionary size.
     """
     trie: dict = {}
     end = object()
     for w in words:
-        if not w:
+        if not w or not w.isalnum():
             continue
         node = trie
         for ch in w:
@@ -85,15 +88,13 @@ def dictionary_pattern(words: Iterable[str]) -> str:
             return parts[0]
         return "(?:" + "|".join(parts) + ")"
 
+    one = r"[\p{L}\p{N}]"
     if not trie:
-        return "(?s:.)"
-    return "(?:" + emit(trie) + "|(?s:.))"
+        return one
+    return "(?:" + emit(trie) + "|" + one + ")"
 
 
 def dictionary_terms(c: Column | str, pattern: str) -> Column:
-    """Split each letter/digit run of the lower-cased text into dictionary
-    words with a pattern from :func:`dictionary_pattern`, keeping order."""
-    runs = regex_terms(c)
-    return F.flatten(
-        F.transform(runs, lambda run: F.regexp_extract_all(run, F.lit(pattern), 0))
-    )
+    """Dictionary words of the lower-cased text in order, with a pattern from
+    :func:`dictionary_pattern`; NULL text gives NULL."""
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit(pattern), 0)
