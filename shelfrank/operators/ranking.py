@@ -123,8 +123,10 @@ def rank_by_total_order(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     total = [*(F.col(k).asc() for k in keys), *order]
     positioned = with_global_position(df, total, "_pos").withColumn(
         "_part", F.spark_partition_id())
-    firsts = positioned.groupBy(*keys).agg(F.min("_pos").alias("_first"))
-    pieces = positioned.select("_part", *keys).distinct().join(firsts, list(keys))
-    return (positioned.join(pieces, ["_part", *keys])
+    # One row per sorted partition and group: where the group starts there.
+    pieces = positioned.groupBy("_part", *keys).agg(F.min("_pos").alias("_start"))
+    firsts = pieces.groupBy(*keys).agg(F.min("_start").alias("_first"))
+    starts = pieces.join(firsts, list(keys)).select("_part", *keys, "_first")
+    return (positioned.join(starts, ["_part", *keys])
             .withColumn(rank_col, (F.col("_pos") - F.col("_first") + 1).cast("int"))
             .drop("_pos", "_part", "_first"))
