@@ -130,3 +130,18 @@ def rank_by_total_order(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     return (positioned.join(starts, ["_part", *keys])
             .withColumn(rank_col, (F.col("_pos") - F.col("_first") + 1).cast("int"))
             .drop("_pos", "_part", "_first"))
+
+
+def sorted_group_chunks(df: DataFrame, key: str, value: Column, order: Sequence[Column],
+                        chunk_size: int = 10_000, values_col: str = "values") -> DataFrame:
+    """Secondary sort into bounded arrays: ``(key, chunk, values, n)`` where
+    chunk ``c`` of a group holds its rows ``c * chunk_size + 1`` to
+    ``(c + 1) * chunk_size`` in ``order``. Rows are numbered with
+    :func:`rank_by_total_order`, so a group holding a large share of all rows
+    is split over many tasks and no array exceeds ``chunk_size`` entries."""
+    ranked = rank_by_total_order(df.withColumn("_v", value), [key], order, rank_col="_rank")
+    chunked = ranked.withColumn("chunk", ((F.col("_rank") - 1) / chunk_size).cast("long"))
+    return (chunked.groupBy(key, "chunk")
+            .agg(F.array_sort(F.collect_list(F.struct("_rank", "_v"))).alias("_s"))
+            .select(key, "chunk", F.transform("_s", lambda x: x["_v"]).alias(values_col),
+                    F.size("_s").cast("long").alias("n")))

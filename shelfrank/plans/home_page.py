@@ -219,3 +219,15 @@ def note_quality_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.when(finite, 1)).alias("n_scored"),
                  F.max("score").alias("best_score"),
                  F.avg(F.when(finite, F.col("score"))).alias("mean_score")))
+
+
+def list_media_chunks(spark: SparkSession, tables_dir: str, chunk_size: int = 10_000) -> DataFrame:
+    """The valid media of each list id in bounded pieces: ``(list_id, chunk,
+    media, n)`` with at most ``chunk_size`` entries per row, sorted by type
+    then payload (NULL first) across the chunks. The form of
+    :func:`list_media_groups` that stays bounded when one list holds a large
+    share of all media rows."""
+    media = quality.select_media_payload(load(spark, tables_dir, "list_media"))
+    order = [F.col("media_type").asc(), F.col("payload").asc_nulls_first(), F.col("media_id").asc()]
+    return ranking.sorted_group_chunks(media, "list_id", F.struct("media_type", "payload"), order,
+                                       chunk_size=chunk_size, values_col="media")

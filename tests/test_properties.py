@@ -217,3 +217,14 @@ def test_total_order_ranks_equal_window_ranks_for_a_hot_group(spark):
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert got.count() == 6000
+
+
+def test_media_chunks_concatenate_to_the_whole_groups(spark, tables):
+    from shelfrank.plans import home_page
+    whole = {r["list_id"]: [tuple(m) for m in r["media"]]
+             for r in home_page.list_media_groups(spark, tables).collect()}
+    pieces = defaultdict(list)
+    for r in home_page.list_media_chunks(spark, tables, chunk_size=7).orderBy("list_id", "chunk").collect():
+        assert r["n"] <= 7 and r["n"] == len(r["media"])
+        pieces[r["list_id"]].extend(tuple(m) for m in r["media"])
+    assert dict(pieces) == whole
