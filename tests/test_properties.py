@@ -65,8 +65,8 @@ def test_identical_texts_get_identical_answers(spark, tables):
     answers = defaultdict(dict)
     for r in got.collect():
         answers[r["text"]].setdefault(r["query_id"], set()).add((r["rank"], r["doc_id"]))
-    for texts in answers.values():
-        assert len({frozenset(v) for v in texts.values()}) == 1
+    for per_query in answers.values():
+        assert len({frozenset(v) for v in per_query.values()}) == 1
 
 
 def test_global_position_is_contiguous_across_partitions(spark):
