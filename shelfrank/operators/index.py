@@ -59,7 +59,7 @@ class Tokenizer:
     def from_dictionary(cls, words: DataFrame, column: str = "word",
                         marker: str = SHOP_MARKER) -> Tokenizer:
         """A dictionary tokenizer from a table of words (lower-cased, repeats
-        ignored). The dictionary is a small reference table; its size is
+        ignored). The dictionary is a small fixed table; its size is
         checked before it is inlined into the plan."""
         distinct = (words.select(F.lower(F.col(column)).alias("w"))
                     .where(F.col("w").isNotNull() & (F.length("w") > 0)).distinct())

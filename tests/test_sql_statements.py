@@ -8,9 +8,9 @@ import pytest
 from compare import duck_rows, same_rows, spark_rows
 from conftest import data_dir, duck_for
 from jobs import job
-from shelfrank.plans import reference_sql
+from shelfrank.plans import sql_statements
 
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
