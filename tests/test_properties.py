@@ -228,3 +228,31 @@ def test_media_chunks_concatenate_to_the_whole_groups(spark, tables):
         assert r["n"] <= 7 and r["n"] == len(r["media"])
         pieces[r["list_id"]].extend(tuple(m) for m in r["media"])
     assert dict(pieces) == whole
+
+
+def scan_schemas(df) -> list[str]:
+    import re
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+
+
+def test_scans_read_only_the_columns_a_job_uses(spark, tables):
+    from jobs import job
+    notes_cols = {"note_id", "user_id"}
+    for schema in scan_schemas(job("note_recommendations")(spark, tables)):
+        cols = {c.split(":")[0] for c in schema.split(",")}
+        assert "content" not in cols and "rating" not in cols
+        assert cols <= notes_cols | {"label"}
+    for schema in scan_schemas(job("list_quality_scores")(spark, tables)):
+        cols = {c.split(":")[0] for c in schema.split(",")}
+        assert cols <= {"list_id", "media_type"}
+
+
+def test_filters_reach_the_parquet_scan(spark, tables):
+    plan = job_plan(spark, tables, "media_payload_selection")
+    assert "PushedFilters: [" in plan and "In(media_type" in plan
+
+
+def job_plan(spark, tables, name) -> str:
+    from jobs import job
+    return job(name)(spark, tables)._jdf.queryExecution().executedPlan().toString()
