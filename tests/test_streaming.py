@@ -53,3 +53,19 @@ def test_restart_resumes_without_loss_or_doubles(spark, tmp_path, stream_job, ba
     want_cols, want = spark_rows(expected.select(*cols))
     ok, detail = same_rows(got, want)
     assert ok, detail
+
+
+def test_a_long_running_stream_can_be_started_and_stopped(spark, tmp_path):
+    from shelfrank.streaming import jobs as streams
+    source = data_dir("sf0.001")
+    tables = tmp_path / "tables"
+    load(spark, source, "list_media").write.parquet(str(tables / "list_media.parquet"))
+    out = str(tmp_path / "out")
+    query = streams.start_list_media_counts(spark, str(tables), out, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark_rows(streams.list_media_counts_result(spark, out))[1]
+    want = spark_rows(job("list_media_groups")(spark, source).select("list_id", "n"))[1]
+    assert same_rows(got, want)[0]
