@@ -44,11 +44,14 @@ class Tokenizer:
     ``mode="regex"``: maximal runs of letters and digits in lower-cased text.
     ``mode="dictionary"``: each run is further cut into the shortest
     dictionary word at each position, else one character.
+    ``stop_words`` (lower-case) are dropped from the terms of titles and
+    queries alike; positions count the kept terms.
     """
 
     mode: str = "regex"
     marker: str = SHOP_MARKER
     words: list[str] = field(default_factory=list)
+    stop_words: list[str] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         if self.mode not in ("regex", "dictionary"):
@@ -74,9 +77,11 @@ class Tokenizer:
 
     def terms(self, text: Column) -> Column:
         """Ordered terms of already-cleaned text, as an array (NULL stays)."""
-        if self.mode == "regex":
-            return regex_terms(text)
-        return dictionary_terms(text, self._pattern)
+        terms = regex_terms(text) if self.mode == "regex" else dictionary_terms(text, self._pattern)
+        if self.stop_words:
+            stop = F.array(*[F.lit(w) for w in sorted(set(self.stop_words))])
+            terms = F.filter(terms, lambda t: ~F.array_contains(stop, t))
+        return terms
 
     def settings(self) -> dict:
         d = asdict(self)
@@ -90,7 +95,8 @@ class Tokenizer:
     @classmethod
     def from_json(cls, text: str) -> Tokenizer:
         d = json.loads(text)
-        return cls(mode=d["mode"], marker=d["marker"], words=list(d.get("words", [])))
+        return cls(mode=d["mode"], marker=d["marker"], words=list(d.get("words", [])),
+                   stop_words=list(d.get("stop_words", [])))
 
 
 def clean_products(products: DataFrame, marker: str = SHOP_MARKER) -> DataFrame:

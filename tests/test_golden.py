@@ -301,3 +301,16 @@ def test_feed_and_active_user_files(spark, tmp_path):
     now = dt.datetime(2024, 1, 30, 10, 30, tzinfo=dt.timezone.utc)
     got = feed.feed_rows(feed.filter_active(rows, active), now).collect()
     assert [tuple(r) for r in got] == [("u1_rec", "c", 52200)]
+
+
+def test_stop_words_leave_titles_and_queries_alike(spark, tmp_path):
+    from shelfrank.sinks.index_store import store_index
+    tok = ix.Tokenizer(stop_words=["the", "of"])
+    products = spark.createDataFrame([(1, "The Mint of Paste", "1"), (2, "the brush", "2")],
+                                     "doc_id long, title string, hot string")
+    toks = [(r["doc_id"], r["pos"], r["term"]) for r in ix.product_tokens(products, tok).collect()]
+    assert sorted(toks) == [(1, 0, "mint"), (1, 1, "paste"), (2, 0, "brush")]
+    stored = store_index(spark, ix.build_product_index(products, tok), str(tmp_path / "idx"))
+    assert stored.tokenizer.stop_words == ["the", "of"]
+    hits = search.search_batch(stored, queries_of(spark, "the paste", "the of")).collect()
+    assert [(r["query_id"], r["doc_id"]) for r in hits] == [(0, 1)]
