@@ -127,7 +127,7 @@ def users_with_recs(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
 
 
 def approx_candidate_counts(notes: DataFrame, note_labels: DataFrame,
-                            lg_config_k: int = 16) -> DataFrame:
+                            lg_config_k: int = 14) -> DataFrame:
     """``(user_id, approx_candidates)``: estimated recommendation count per
     user, to plan the label fan-out before computing it.
 
@@ -135,7 +135,10 @@ def approx_candidate_counts(notes: DataFrame, note_labels: DataFrame,
     unioned over their labels, and the user's own labelled notes (which are
     always candidates and never recommended) are subtracted exactly. The work
     grows with ``users x labels``, not ``users x notes``. Small sets are held
-    exactly by the sketch, so rare users are counted without error.
+    exactly by the sketch, so rare users are counted without error; with
+    lgK 14 a dense sketch is 16 KB and its relative standard error about
+    0.8%, so the sketch copies joined to an author's labels stay small next
+    to the label table itself.
     """
     ln = labelled_notes(note_labels)
     sketches = ln.groupBy("label").agg(F.hll_sketch_agg("note_id", lg_config_k).alias("sk"))
