@@ -24,12 +24,15 @@ from shelfrank.operators.skew import salted_join
 
 def own_notes(notes: DataFrame) -> DataFrame:
     """Distinct ``(user_id, note_id)``: who wrote which note."""
-    return notes.select("user_id", "note_id").distinct()
+    return (notes.where(F.col("user_id").isNotNull() & F.col("note_id").isNotNull())
+            .select("user_id", "note_id").distinct())
 
 
 def labelled_notes(note_labels: DataFrame) -> DataFrame:
-    """Distinct ``(note_id, label)`` with a non-NULL label."""
-    return (note_labels.where(F.col("label").isNotNull())
+    """Distinct ``(note_id, label)`` with a non-NULL label (and a note id,
+    which the tables always have), filtered once so every use of it in a plan
+    is the same subplan and Spark computes it once."""
+    return (note_labels.where(F.col("label").isNotNull() & F.col("note_id").isNotNull())
             .select("note_id", "label").distinct())
 
 
@@ -56,17 +59,18 @@ def user_label_profile(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("a") * F.col("b")).alias("n")))
 
 
-def user_label_set(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
+def user_label_set(notes: DataFrame, note_labels: DataFrame,
+                   labelled: DataFrame | None = None) -> DataFrame:
     """Distinct ``(user_id, label)``: the non-NULL labels of an author's notes."""
-    return (own_notes(notes).join(labelled_notes(note_labels), "note_id")
-            .select("user_id", "label").distinct())
+    ln = labelled if labelled is not None else labelled_notes(note_labels)
+    return own_notes(notes).join(ln, "note_id").select("user_id", "label").distinct()
 
 
 def label_candidates(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
     """Distinct ``(user_id, note_id)`` where the note carries one of the
     user's labels; own notes and notes absent from ``notes`` included."""
-    pairs = salted_join(labelled_notes(note_labels), user_label_set(notes, note_labels),
-                        "label", spread_by="note_id")
+    ln = labelled_notes(note_labels)
+    pairs = salted_join(ln, user_label_set(notes, note_labels, ln), "label", spread_by="note_id")
     return pairs.select("user_id", "note_id").distinct()
 
 
