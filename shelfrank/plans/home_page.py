@@ -231,3 +231,27 @@ def list_media_chunks(spark: SparkSession, tables_dir: str, chunk_size: int = 10
     order = [F.col("media_type").asc(), F.col("payload").asc_nulls_first(), F.col("media_id").asc()]
     return ranking.sorted_group_chunks(media, "list_id", F.struct("media_type", "payload"), order,
                                        chunk_size=chunk_size, values_col="media")
+
+
+def list_quality_with_note_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every lists row by the quality of the notes it holds: the sum of
+    the finite best scores of the notes its note media (type ``2``) point to,
+    each media row counted, with how many media rows contributed. A list
+    with none scores 0. Note scores are aggregated per note and the media per
+    (list, note) before the joins, so the hot list is combined map-side."""
+    notes = load(spark, tables_dir, "notes")
+    best = quality.best_note_scores(notes).where(F.col("score") > F.lit(float("-inf")))
+    media = quality.select_media_payload(load(spark, tables_dir, "list_media"))
+    note_media = (media.where(F.col("media_type") == "2")
+                  .select("list_id", F.col("payload").try_cast("long").alias("note_id"))
+                  .where(F.col("note_id").isNotNull())
+                  .groupBy("list_id", "note_id").agg(F.count(F.lit(1)).alias("times")))
+    per_list = (note_media.join(best, "note_id")
+                .groupBy("list_id")
+                .agg(F.sum(F.col("score") * F.col("times")).alias("score"),
+                     F.sum("times").alias("n_notes")))
+    return (load(spark, tables_dir, "lists").select("list_id")
+            .join(per_list, "list_id", "left")
+            .select(F.col("list_id").alias("item_id"),
+                    F.coalesce("score", F.lit(0.0)).alias("score"),
+                    F.coalesce("n_notes", F.lit(0)).cast("long").alias("n_notes")))
