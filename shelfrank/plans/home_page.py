@@ -255,3 +255,15 @@ def list_quality_with_note_scores(spark: SparkSession, tables_dir: str) -> DataF
             .select(F.col("list_id").alias("item_id"),
                     F.coalesce("score", F.lit(0.0)).alias("score"),
                     F.coalesce("n_notes", F.lit(0)).cast("long").alias("n_notes")))
+
+
+def author_note_chunks(spark: SparkSession, tables_dir: str, chunk_size: int = 10_000) -> DataFrame:
+    """Each author's notes rows in update-time order (NULL times last, then
+    note id) in bounded pieces: ``(user_id, chunk, note_ids, n)`` with at
+    most ``chunk_size`` ids per row. The form of
+    :func:`notes_by_author_in_time_order` that stays bounded for an author
+    who writes a large share of all notes."""
+    notes = load(spark, tables_dir, "notes")
+    order = [F.col("update_time").asc_nulls_last(), F.col("note_id").asc()]
+    return ranking.sorted_group_chunks(notes, "user_id", F.col("note_id"), order,
+                                       chunk_size=chunk_size, values_col="note_ids")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import index as ix
 from shelfrank.operators import search
+from shelfrank.operators import ranking
 from shelfrank.operators.ranking import with_global_position
 from shelfrank.session import fresh_dir
 from shelfrank.sinks import text
@@ -257,3 +258,17 @@ def zero_result_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(with_terms, "query_id", "left_semi")
             .join(queries.select("query_id", "text"), "query_id")
             .groupBy("text").agg(F.count(F.lit(1)).alias("n_asked")))
+
+
+def weighted_index_chunks(spark: SparkSession, tables_dir: str, chunk_size: int = 10_000) -> DataFrame:
+    """The weighted inverted index in bounded pieces: ``(term, chunk,
+    postings, n)``, one ``(doc_id, weight)`` per occurrence sorted by doc id
+    across the chunks, at most ``chunk_size`` per row, so a term found in
+    most titles does not become one unbounded row."""
+    products, tokens = _tokens(spark, tables_dir)
+    post = ix.postings(tokens, products)
+    occurrences = post.select("term", "doc_id", "weight",
+                              F.explode(F.sequence(F.lit(1), F.col("tf").cast("int"))).alias("_occ"))
+    order = [F.col("doc_id").asc(), F.col("_occ").asc()]
+    return ranking.sorted_group_chunks(occurrences, "term", F.struct("doc_id", "weight"), order,
+                               chunk_size=chunk_size, values_col="postings")

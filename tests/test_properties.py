@@ -256,3 +256,21 @@ def test_filters_reach_the_parquet_scan(spark, tables):
 def job_plan(spark, tables, name) -> str:
     from jobs import job
     return job(name)(spark, tables)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_author_and_index_chunks_concatenate_to_the_whole_rows(spark, tables):
+    from shelfrank.plans import home_page
+    whole = {r["user_id"]: list(r["note_ids"]) for r in
+             home_page.notes_by_author_in_time_order(spark, tables).collect()}
+    pieces = defaultdict(list)
+    for r in home_page.author_note_chunks(spark, tables, chunk_size=3).orderBy("user_id", "chunk").collect():
+        assert r["n"] <= 3
+        pieces[r["user_id"]].extend(r["note_ids"])
+    assert dict(pieces) == whole
+    full = {r["term"]: [tuple(p) for p in r["postings"]] for r in
+            product_search.weighted_inverted_index(spark, tables).collect()}
+    parts = defaultdict(list)
+    for r in product_search.weighted_index_chunks(spark, tables, chunk_size=50).orderBy("term", "chunk").collect():
+        assert r["n"] <= 50
+        parts[r["term"]].extend(tuple(p) for p in r["postings"])
+    assert dict(parts) == full
