@@ -27,6 +27,8 @@ from shelfrank.operators.index import ProductIndex, Tokenizer
 from shelfrank.operators.ranking import rank_within
 
 SCORERS = ("cosine", "overlap", "weight_sum")
+# Most distinct query terms pushed to the postings scan as a literal filter.
+MAX_PUSHED_TERMS = 10_000
 
 
 def query_tokens(queries: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -58,12 +60,25 @@ def lookup_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
     return postings.join(terms.select("term").distinct(), "term", "left_semi")
 
 
+def relevant_postings(index: ProductIndex, terms: DataFrame) -> DataFrame:
+    """The postings a search can touch. When the distinct query terms are few
+    (at most ``MAX_PUSHED_TERMS``, counted first), they become a literal
+    ``IN`` filter that reaches the Parquet scan, where the term-sorted layout
+    of a stored index lets whole row groups be skipped; otherwise the join
+    alone selects the postings."""
+    distinct = terms.select("term").distinct()
+    if distinct.limit(MAX_PUSHED_TERMS + 1).count() > MAX_PUSHED_TERMS:
+        return index.postings
+    wanted = [r["term"] for r in distinct.collect()]
+    return index.postings.where(F.col("term").isin(wanted))
+
+
 def _matches(index: ProductIndex, sigs: DataFrame) -> DataFrame:
     """Matching postings per distinct signature:
     ``(q_terms, n_tokens, term, doc_id, tf, weight)``."""
     distinct_sigs = sigs.select("q_terms", "n_tokens").distinct()
     sig_terms = distinct_sigs.select("q_terms", "n_tokens", F.explode("q_terms").alias("term"))
-    return sig_terms.join(index.postings, "term")
+    return sig_terms.join(relevant_postings(index, sig_terms), "term")
 
 
 def score_signatures(index: ProductIndex, sigs: DataFrame, scorer: str = "cosine") -> DataFrame:

@@ -274,3 +274,11 @@ def test_author_and_index_chunks_concatenate_to_the_whole_rows(spark, tables):
         assert r["n"] <= 50
         parts[r["term"]].extend(tuple(p) for p in r["postings"])
     assert dict(parts) == full
+
+
+def test_single_search_pushes_its_terms_to_the_stored_postings(spark, tables, tmp_path):
+    from shelfrank.sinks.index_store import store_index
+    stored = store_index(spark, ix.build_product_index(load(spark, tables, "products")), str(tmp_path / "idx"))
+    one = search.first_query(load(spark, tables, "search_queries"))
+    plan = search.search_batch(stored, one)._jdf.queryExecution().executedPlan().toString()
+    assert "In(term, [" in plan
