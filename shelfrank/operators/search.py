@@ -62,15 +62,14 @@ def lookup_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
 
 def relevant_postings(index: ProductIndex, terms: DataFrame) -> DataFrame:
     """The postings a search can touch. When the distinct query terms are few
-    (at most ``MAX_PUSHED_TERMS``, counted first), they become a literal
+    (at most ``MAX_PUSHED_TERMS``, fetched with that limit), they become a literal
     ``IN`` filter that reaches the Parquet scan, where the term-sorted layout
     of a stored index lets whole row groups be skipped; otherwise the join
     alone selects the postings."""
-    distinct = terms.select("term").distinct()
-    if distinct.limit(MAX_PUSHED_TERMS + 1).count() > MAX_PUSHED_TERMS:
+    found = terms.select("term").distinct().limit(MAX_PUSHED_TERMS + 1).collect()
+    if len(found) > MAX_PUSHED_TERMS:
         return index.postings
-    wanted = [r["term"] for r in distinct.collect()]
-    return index.postings.where(F.col("term").isin(wanted))
+    return index.postings.where(F.col("term").isin([r["term"] for r in found]))
 
 
 def _matches(index: ProductIndex, sigs: DataFrame) -> DataFrame:
