@@ -88,13 +88,16 @@ def recommendation_feed_publish(spark: SparkSession, tables_dir: str, k: int = 1
                                 store: kv_store.BatchStore | None = None,
                                 batch_size: int = 50) -> DataFrame:
     """Each active user's ``k`` best recommendations as an expiring feed key,
-    written to the store in batches; returns the rows written."""
+    written to the store in batches; returns the rows as the store holds
+    them afterwards (the rows sent, for a store that cannot be read back)."""
     notes, note_labels = _inputs(spark, tables_dir)
     ranked = _ranked_recs(notes, note_labels, k=k)
     active = feed.active_ids(load(spark, tables_dir, "active_users"))
     rows = feed.rec_feed_rows(ranked, active, job_now(spark, now), k=k, suffix=suffix, days=days)
     target = store or kv_store.FileKeyValueStore(fresh_dir(spark, "rec_feed_store"))
     kv_store.publish_rows(rows, target, batch_size=batch_size)
+    if isinstance(target, kv_store.FileKeyValueStore):
+        return target.read(spark)
     return rows
 
 
