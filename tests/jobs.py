@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from shelfrank.plans import feeds, home_page, landing, product_search, recommendations
-from shelfrank.streaming import jobs as streaming_jobs
+from shelfrank.cli import jobs
 
-MODULES = (home_page, recommendations, product_search, feeds, landing, streaming_jobs)
+_JOBS = jobs()
 
 
 def job(name: str):
-    for module in MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
-    raise KeyError(name)
+    return _JOBS[name]

@@ -103,3 +103,13 @@ def test_overlap_positions_are_contiguous_and_weakest_first(spark, tables):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r["score"], r["doc_id"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_command_line_runs_a_job_and_lists_all(spark, tables, tmp_path, capsys):
+    from shelfrank import cli
+    assert cli.main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert {"note_quality_daily", "batch_product_search", "streaming_note_scores"} <= set(listed)
+    out = str(tmp_path / "top")
+    assert cli.main(["list_quality_daily", tables, out, "--run-date", "2026-06-30"]) == 0
+    assert spark.read.parquet(out).count() == 10
