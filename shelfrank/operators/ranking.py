@@ -145,3 +145,36 @@ def sorted_group_chunks(df: DataFrame, key: str, value: Column, order: Sequence[
             .agg(F.array_sort(F.collect_list(F.struct("_rank", "_v"))).alias("_s"))
             .select(key, "chunk", F.transform("_s", lambda x: x["_v"]).alias(values_col),
                     F.size("_s").cast("long").alias("n")))
+
+
+# Groups with more rows than this are ranked by the total-order numbering.
+HOT_GROUP_ROWS = 1_000_000
+# Most hot groups listed by name; beyond it every group is ranked that way.
+MAX_HOT_GROUPS = 100_000
+
+
+def rank_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                size_bounds: DataFrame, hot_rows: int = HOT_GROUP_ROWS,
+                max_hot_groups: int = MAX_HOT_GROUPS, rank_col: str = "rank") -> DataFrame:
+    """Unlimited per-group ranks that stay cheap for ordinary groups and
+    bounded for huge ones.
+
+    ``size_bounds`` gives, per group key, an upper bound ``_bound`` of the
+    group's row count that is cheaper to compute than the groups themselves.
+    Groups whose bound exceeds ``hot_rows`` may be hot: when there are none,
+    every group is ranked by a window; when there are at most
+    ``max_hot_groups`` (counted with that limit), their keys are broadcast,
+    those groups go through :func:`rank_by_total_order` and the rest through
+    the window; beyond that every group takes the total-order path.
+    """
+    hot = size_bounds.where(F.col("_bound") > hot_rows).select(*keys)
+    found = hot.limit(max_hot_groups + 1).collect()
+    if not found:
+        return rank_within(df, keys, order, rank_col=rank_col)
+    if len(found) > max_hot_groups:
+        return rank_by_total_order(df, keys, order, rank_col=rank_col)
+    hot_keys = F.broadcast(df.sparkSession.createDataFrame(found, hot.schema))
+    cold = rank_within(df.join(hot_keys, list(keys), "left_anti"), keys, order, rank_col=rank_col)
+    warm = rank_by_total_order(df.join(hot_keys, list(keys), "left_semi"), keys, order,
+                               rank_col=rank_col)
+    return cold.unionByName(warm.select(*cold.columns))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ranking import rank_by_total_order, rank_within
+from shelfrank.operators.ranking import rank_by_total_order, rank_groups, rank_within
 from shelfrank.operators.skew import salted_join
 
 
@@ -93,21 +93,36 @@ def weighted_recs(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
     return weights.join(own_notes(notes), ["user_id", "note_id"], "left_anti")
 
 
-def rank_recs_by_quality(recs: DataFrame, scores: DataFrame, k: int | None = None) -> DataFrame:
+def candidate_bounds(notes: DataFrame, note_labels: DataFrame) -> DataFrame:
+    """``(user_id, _bound)``: an upper bound of each user's recommendation
+    count, the summed note counts of the user's labels, computed at the
+    ``users x labels`` scale without the fan-out."""
+    ln = labelled_notes(note_labels)
+    sizes = ln.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))
+    return (user_label_set(notes, note_labels, ln).join(sizes, "label")
+            .groupBy("user_id").agg(F.sum("_size").alias("_bound")))
+
+
+def rank_recs_by_quality(recs: DataFrame, scores: DataFrame, k: int | None = None,
+                         size_bounds: DataFrame | None = None) -> DataFrame:
     """Rank each user's recommended notes by note quality: score descending
     (-Infinity after every finite score), unscored notes last, ties by note
     id. ``scores`` is ``(note_id, score)`` with one row per note.
 
     With ``k``, ranks up to ``k`` are kept by a window whose limit Spark
-    applies per map side. Without a limit, ranks come from a total-order
-    numbering, so a prolific author's list is ranked by many tasks.
+    applies per map side. Without a limit, users whose recommendation count
+    may be huge (by ``size_bounds``, see :func:`candidate_bounds`) are ranked
+    by a total-order numbering over many tasks and the rest by a window;
+    without bounds every user takes the total-order path.
     """
     joined = recs.select("user_id", "note_id").join(scores, "note_id", "left")
     order = [F.col("score").desc_nulls_last(), F.col("note_id").asc()]
-    if k is None:
+    if k is not None:
+        ranked = rank_within(joined, ["user_id"], order, k=k)
+    elif size_bounds is None:
         ranked = rank_by_total_order(joined, ["user_id"], order)
     else:
-        ranked = rank_within(joined, ["user_id"], order, k=k)
+        ranked = rank_groups(joined, ["user_id"], order, size_bounds)
     return ranked.select("user_id", "rank", "note_id", "score")
 
 

@@ -49,7 +49,9 @@ def weighted_note_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ranked_recs(notes: DataFrame, note_labels: DataFrame, k: int | None = None) -> DataFrame:
     recs = recommend.recommend_notes(notes, note_labels)
-    return recommend.rank_recs_by_quality(recs, quality.best_note_scores(notes), k=k)
+    bounds = recommend.candidate_bounds(notes, note_labels) if k is None else None
+    return recommend.rank_recs_by_quality(recs, quality.best_note_scores(notes), k=k,
+                                          size_bounds=bounds)
 
 
 def recs_ranked_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -282,3 +282,26 @@ def test_single_search_pushes_its_terms_to_the_stored_postings(spark, tables, tm
     one = search.first_query(load(spark, tables, "search_queries"))
     plan = search.search_batch(stored, one)._jdf.queryExecution().executedPlan().toString()
     assert "In(term, [" in plan
+
+
+@pytest.mark.parametrize("hot_rows", [0, 1500, 10**9])
+def test_rank_groups_matches_windows_whatever_the_split(spark, hot_rows):
+    from pyspark.sql import Window
+    from shelfrank.operators.ranking import rank_groups
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 40).alias("user_id"),
+        F.col("id").alias("note_id"),
+        (F.col("id") * 53 % 97).cast("double").alias("score")).repartition(5)
+    bounds = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("_bound"))
+    order = [F.col("score").desc_nulls_last(), F.col("note_id").asc()]
+    got = rank_groups(df, ["user_id"], order, bounds, hot_rows=hot_rows)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
+    assert got.count() == 4000
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_candidate_bounds_are_upper_bounds(spark, tables):
+    notes, labels = load(spark, tables, "notes"), load(spark, tables, "note_labels")
+    exact = recommend.recommend_notes(notes, labels).groupBy("user_id").count()
+    joined = exact.join(recommend.candidate_bounds(notes, labels), "user_id")
+    assert joined.where(F.col("count") > F.col("_bound")).count() == 0
