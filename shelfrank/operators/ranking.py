@@ -52,7 +52,8 @@ def sorted_groups(df: DataFrame, key: str, value: str, order: Sequence[Column],
     of the group in ``order`` (ascending by the given columns), and its size.
 
     The whole group becomes one array row, as the result shape demands; for
-    groups too big for one row use :func:`sorted_group_rows`.
+    groups too big for one row use :func:`sorted_group_chunks` (bounded
+    arrays, hot groups split over many tasks) or :func:`sorted_group_rows`.
     """
     sort_key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)],
                         F.col(value).alias("v"))
@@ -67,7 +68,8 @@ def sorted_group_rows(df: DataFrame, key: str, order: Sequence[Column],
                       num_partitions: int | None = None) -> DataFrame:
     """Secondary sort as rows: hash-partition by ``key`` and sort inside each
     partition by key then ``order``, so a consumer streams each group in
-    order without building it in memory (the sort spills)."""
+    order without building it in memory (the sort spills). A group stays in
+    one partition; :func:`sorted_group_chunks` splits huge ones."""
     parts = df.repartition(num_partitions, key) if num_partitions else df.repartition(key)
     return parts.sortWithinPartitions(F.col(key), *order)
 
