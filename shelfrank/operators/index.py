@@ -66,11 +66,10 @@ class Tokenizer:
         checked before it is inlined into the plan."""
         distinct = (words.select(F.lower(F.col(column)).alias("w"))
                     .where(F.col("w").isNotNull() & (F.length("w") > 0)).distinct())
-        n = distinct.count()
-        if n > MAX_DICTIONARY_WORDS:
-            raise ValueError(f"dictionary of {n} words exceeds {MAX_DICTIONARY_WORDS}")
-        return cls(mode="dictionary", marker=marker,
-                   words=sorted(r["w"] for r in distinct.collect()))
+        found = distinct.limit(MAX_DICTIONARY_WORDS + 1).collect()
+        if len(found) > MAX_DICTIONARY_WORDS:
+            raise ValueError(f"dictionary exceeds {MAX_DICTIONARY_WORDS} words")
+        return cls(mode="dictionary", marker=marker, words=sorted(r["w"] for r in found))
 
     def clean(self, title: Column) -> Column:
         return strip_marker(title, self.marker)
