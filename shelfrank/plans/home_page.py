@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,20 +82,31 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 def _daily_ranking(spark: SparkSession, scores: DataFrame, day: dt.date, out: str,
                    whole_scores: bool) -> DataFrame:
-    """Store all scores and the top-N ranking under ``day``, plus the one-line
-    top feed; return the stored ranking of that day."""
-    stored_scores = scores.select("item_id", "score")
-    snapshot.write_snapshot(stored_scores, os.path.join(out, "scores"), day)
-    snapshot.write_snapshot(text.score_lines(stored_scores, whole=whole_scores),
-                            os.path.join(out, "score_lines"), day, fmt="text")
-    day_scores = snapshot.read_snapshot(spark, os.path.join(out, "scores"), day)
-    top = ranking.top_n(day_scores.select("item_id", "score",
-                                          F.lit(quality.BASE_TAG).cast("int").alias("tag")), TOP_N)
-    snapshot.write_snapshot(top.select("rank", "item_id", "score", "tag"),
-                            os.path.join(out, "ranking"), day, num_files=1)
+    """Store all scores and the top-N ranking under ``day``, plus the score
+    lines and the one-line top feed; return the stored ranking of that day.
+
+    The scores are stored first and read back; the score lines and the
+    ranking with its feed line are then built from the stored scores as two
+    jobs side by side."""
+    snapshot.write_snapshot(scores.select("item_id", "score"), os.path.join(out, "scores"), day)
+    day_scores = snapshot.read_snapshot(spark, os.path.join(out, "scores"), day).select("item_id", "score")
+
+    def lines() -> None:
+        snapshot.write_snapshot(text.score_lines(day_scores, whole=whole_scores),
+                                os.path.join(out, "score_lines"), day, fmt="text")
+
+    def ranking_and_feed() -> None:
+        top = ranking.top_n(day_scores.withColumn("tag", F.lit(quality.BASE_TAG).cast("int")), TOP_N)
+        snapshot.write_snapshot(top.select("rank", "item_id", "score", "tag"),
+                                os.path.join(out, "ranking"), day, num_files=1)
+        stored = snapshot.read_snapshot(spark, os.path.join(out, "ranking"), day)
+        snapshot.write_snapshot(text.top_feed_line(stored), os.path.join(out, "top_feed"), day,
+                                fmt="text", num_files=1)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for job in [pool.submit(lines), pool.submit(ranking_and_feed)]:
+            job.result()
     ranking_day = snapshot.read_snapshot(spark, os.path.join(out, "ranking"), day)
-    snapshot.write_snapshot(text.top_feed_line(ranking_day), os.path.join(out, "top_feed"), day,
-                            fmt="text", num_files=1)
     return ranking_day.select("run_date", F.col("rank").cast("int").alias("rank"),
                               "item_id", "score", "tag")
 
@@ -137,10 +149,13 @@ def home_page_daily_run(spark: SparkSession, tables_dir: str, run_date: str | No
     (read once), both stored; returns both rankings with a ``kind`` column."""
     day = resolve_run_date(spark, run_date)
     out = _out(spark, out_dir, "home_page")
-    notes = run_note_ranking(spark, load(spark, tables_dir, "notes"), day,
-                             os.path.join(out, "notes"))
-    lists = run_list_ranking(spark, load(spark, tables_dir, "lists"),
-                             load(spark, tables_dir, "list_media"), day, os.path.join(out, "lists"))
+    # The two rankings share nothing, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        notes_job = pool.submit(run_note_ranking, spark, load(spark, tables_dir, "notes"), day,
+                                os.path.join(out, "notes"))
+        lists_job = pool.submit(run_list_ranking, spark, load(spark, tables_dir, "lists"),
+                                load(spark, tables_dir, "list_media"), day, os.path.join(out, "lists"))
+        notes, lists = notes_job.result(), lists_job.result()
     cols = ["run_date", "kind", "rank", "item_id", F.col("score").cast("double").alias("score"), "tag"]
     return (notes.withColumn("kind", F.lit("note")).select(*cols)
             .unionByName(lists.withColumn("kind", F.lit("list")).select(*cols)))

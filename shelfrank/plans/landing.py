@@ -7,6 +7,7 @@ Every job takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,17 @@ def ingest_lines(spark: SparkSession, raw_lines: DataFrame, out_dir: str,
             F.concat(F.lit("short landed line "), F.col("file_name"), F.lit(":"),
                      F.col("line_no").cast("string")))))
     checked = checked.persist()
+    outputs = [(landing.typed_rows(checked, source), os.path.join(out_dir, "typed", source))
+               for source in landing.LAYOUTS]
+    outputs.append((checked.where(~F.col("ok"))
+                    .select("file_name", "line_no", "source", "n_fields", "width"),
+                    os.path.join(out_dir, "quarantine")))
     try:
-        for source in landing.LAYOUTS:
-            (landing.typed_rows(checked, source)
-             .write.mode("overwrite").parquet(os.path.join(out_dir, "typed", source)))
-        (checked.where(~F.col("ok")).select("file_name", "line_no", "source", "n_fields", "width")
-         .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine")))
+        # Fill the cache once, then write the outputs from it side by side.
+        checked.count()
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            for job in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in outputs]:
+                job.result()
     finally:
         checked.unpersist()
     return landing.line_status(raw_lines)
