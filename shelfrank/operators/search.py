@@ -61,11 +61,15 @@ def lookup_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def relevant_postings(index: ProductIndex, terms: DataFrame) -> DataFrame:
-    """The postings a search can touch. When the distinct query terms are few
-    (at most ``MAX_PUSHED_TERMS``, fetched with that limit), they become a literal
-    ``IN`` filter that reaches the Parquet scan, where the term-sorted layout
-    of a stored index lets whole row groups be skipped; otherwise the join
-    alone selects the postings."""
+    """The postings a search can touch. For a stored index whose distinct
+    query terms are few (at most ``MAX_PUSHED_TERMS``, fetched with that
+    limit), the terms become a literal ``IN`` filter that reaches the Parquet
+    scan, where the term-sorted layout lets whole row groups be skipped;
+    otherwise the join alone selects the postings."""
+    if index.products is not None:
+        # Built in the same plan: the filter would only split the shared
+        # counting stages, with no stored layout to skip.
+        return index.postings
     found = terms.select("term").distinct().limit(MAX_PUSHED_TERMS + 1).collect()
     if len(found) > MAX_PUSHED_TERMS:
         return index.postings
