@@ -151,3 +151,14 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.select(n_authors.alias("n_authors"), "n_with_recs",
                         (F.col("n_with_recs") / n_authors).alias("share_with_recs"),
                         "min_recs", "mean_recs", "max_recs")
+
+
+def label_popularity_daily(spark: SparkSession, tables_dir: str, run_date: str | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Store :func:`label_popularity` under the run date (a rerun replaces
+    only that day) and return the stored day, to follow how shelves grow."""
+    day = resolve_run_date(spark, run_date)
+    out = out_dir or fresh_dir(spark, "label_popularity_daily")
+    snapshot.write_snapshot(label_popularity(spark, tables_dir), out, day)
+    return (snapshot.read_snapshot(spark, out, day)
+            .select("run_date", "label", "n_notes", "n_authors"))
