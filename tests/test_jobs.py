@@ -113,3 +113,15 @@ def test_command_line_runs_a_job_and_lists_all(spark, tables, tmp_path, capsys):
     out = str(tmp_path / "top")
     assert cli.main(["list_quality_daily", tables, out, "--run-date", "2026-06-30"]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_job_clock_comes_from_the_session_setting(spark, tables):
+    from shelfrank.plans import feeds
+    from shelfrank.session import NOW_KEY
+    spark.conf.set(NOW_KEY, "2026-06-30 23:30:00")
+    try:
+        ttl = {r["ttl_seconds"] for r in feeds.feed_rows_without_filter(spark, tables).collect()}
+    finally:
+        spark.conf.unset(NOW_KEY)
+    assert ttl == {5400}
+    assert {r["ttl_seconds"] for r in feeds.feed_rows_without_filter(spark, tables, days=0).collect()} == {None}
