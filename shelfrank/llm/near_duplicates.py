@@ -8,9 +8,10 @@ coordinate with a probability equal to the documents' weighted similarity, and
 for long documents only the few darts that arrive early are ever made.
 
 Identical texts are one text from the start. Texts that agree in all
-coordinates of a band are compared exactly, each with a few centres of its
-band group instead of with every other; those that match no centre go on to
-the next round, until all are settled.
+coordinates of a band form a group. They are compared exactly, each with a few
+centres of its groups instead of with every other text. Rounds with new
+centres follow until every group is connected, all its texts have been centres,
+or a round with the most promising centres finds hardly any further link.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ SIMILARITY = 0.8
 # A pair at the threshold shares no band with probability (1 - 0.8**6)**32 < 1e-4.
 BANDS, BAND_ROWS = 32, 6
 # Centres of a band group that a text is compared with in later rounds.
-CENTRES = 8
+CENTRES = 4
+# Rounds end when fewer comparisons than this share find a link.
+LAST_SHARE = 0.001
 
 _U = np.uint64
 
@@ -98,22 +101,28 @@ def _bands(batches: Iterator[pa.RecordBatch], bands: int, rows: int, size: int)
             ["doc_id", "key", "bands"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch], size: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose texts have at least the given similarity."""
+def _elements(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """(node, elements) for (node, text): the text's weighted elements by 32
+    bits each, enough to compare two texts."""
     for batch in batches:
-        sides = []
-        for name in ("text_a", "text_b"):
-            parts = []
-            for words in split_words(batch.column(batch.schema.get_field_index(name))):
-                keys, first = weighted_elements(words, size)
-                parts += [keys[a:b] for a, b in zip(first[:-1], first[1:])]
-            sides.append(parts)
-        keep = []
-        for a, b in zip(*sides):
-            both = np.sort(np.concatenate([a, b]))
+        rows = []
+        for words in split_words(batch.column(1)):
+            keys, first = weighted_elements(words, size)
+            short = (keys >> _U(32)).astype(np.uint32)
+            rows += [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["node", "elements"])
+
+
+def _similar(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Mark the pairs whose elements have at least the given similarity."""
+    for batch in batches:
+        same = []
+        for a, b in zip(batch.column(2), batch.column(3)):
+            both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in (a, b)])
+            both.sort()
             common = int((both[1:] == both[:-1]).sum())
-            keep.append(common >= similarity * (len(both) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            same.append(common >= similarity * (len(both) - common))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(same, pa.bool_())], ["a", "b", "same"])
 
 
 def text_key():
@@ -150,38 +159,50 @@ def components(links: DataFrame) -> DataFrame:
     return roots
 
 
-def _verified_links(docs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Links (a, b) between the keys of similar texts."""
-    groups = texts.select("key", F.explode("bands").alias("band"))
-    shared = stored(groups.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("centre"))
-                    .where("n > 1").select("band", "centre"))
+def _verified_links(docs: DataFrame, texts: DataFrame, size: int, similarity: float) -> list[DataFrame]:
+    """Links (a, b) between the nodes of similar texts."""
+    groups = texts.select("node", F.explode("bands").alias("band"))
+    shared = stored(groups.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     left = stored(groups.join(shared, "band"))
-    if left.isEmpty():
-        return left.select(F.col("key").alias("a"), F.col("key").alias("b"))
+    # The text that meets the most others is likely the one they were copied
+    # from, and so the best centre of all groups that it is in.
+    ranks = stored(left.groupBy("node").agg(F.struct(F.sum("n").alias("met"), (-F.col("node")).alias("id")).alias("rank")))
+    left = stored(left.join(ranks, "node").select("band", "node", "rank"))
     # The texts to compare, each once, found by the row that stands for it.
-    wanted = texts.join(left.select("key").distinct(), "key", "left_semi").select("doc_id", "key")
-    bodies = stored(docs.select("doc_id", text_key(), "text")
-                    .join(wanted, ["doc_id", "key"], "left_semi")
-                    .dropDuplicates(["doc_id", "key"]).select("key", "text"))
-    found = []
-    while not left.isEmpty():
-        pairs = left.where("key != centre").select(F.col("key").alias("a"), F.col("centre").alias("b")).distinct()
-        links = stored(
-            pairs.join(bodies.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(bodies.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(lambda batches: _similar(batches, size, similarity), "a binary, b binary"))
+    wanted = stored(texts.join(left.select("node").distinct(), "node", "left_semi").select("doc_id", "key", "node"))
+    bodies = stored(docs.select("doc_id", text_key(), "text").join(wanted, ["doc_id", "key"])
+                    .dropDuplicates(["doc_id", "key"]).select("node", "text")
+                    .mapInArrow(lambda batches: _elements(batches, size), "node long, elements binary"))
+
+    def compare(pairs: DataFrame) -> tuple[DataFrame, float]:
+        """The links among ``pairs`` and their share."""
+        sides = [bodies.select(F.col("node").alias(c), F.col("elements").alias(f"of_{c}")) for c in "ab"]
+        compared = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "of_a", "of_b")
+                          .mapInArrow(lambda batches: _similar(batches, similarity), "a long, b long, same boolean"))
+        share = compared.agg(F.avg(F.col("same").cast("int"))).first()[0]
+        return compared.where("same").select("a", "b"), share or 0.0
+
+    # First, each text with one centre: the best of all its groups.
+    centres = stored(left.groupBy("band").agg(F.max("rank").alias("centre")))
+    links, share = compare(left.join(centres, "band").groupBy(F.col("node").alias("a"))
+                           .agg((-F.max("centre")["id"]).alias("b")).where("a != b"))
+    found = [links]
+    while True:
+        # Only groups that hold several unconnected texts need more work.
+        roots = stored(components(reduce(DataFrame.unionByName, found)))
+        rooted = left.join(roots, "node", "left").select("band", "node", "rank", F.coalesce("root", "node").alias("root"))
+        several = rooted.groupBy("band").agg((F.min("root") != F.max("root")).alias("open")).where("open")
+        left = stored(rooted.join(stored(several.select("band")), "band", "left_semi"))
+        if (len(found) > 1 and share < LAST_SHARE) or left.isEmpty():
+            return found
+        centres = stored(left.groupBy("band", F.pmod(F.xxhash64("root"), F.lit(CENTRES)).alias("slot"))
+                         .agg(F.max(F.struct("rank", "root", "node")).alias("centre")).select("band", "centre.*"))
+        pairs = (left.join(centres.select("band", F.col("node").alias("b"), F.col("root").alias("b_root")), "band")
+                 .where("root != b_root").select(F.col("node").alias("a"), "b").distinct())
+        links, share = compare(pairs)
         found.append(links)
-        # A text stays in a band group unless it was a centre or matched one.
-        settled = left.join(links.select(F.col("a").alias("key"), F.col("b").alias("centre"), F.lit(True).alias("ok")),
-                            ["key", "centre"], "left")
-        rest = stored(settled.groupBy("band", "key")
-                      .agg(F.max(F.coalesce("ok", F.lit(False)) | (F.col("key") == F.col("centre"))).alias("done"))
-                      .where("not done").select("band", "key"))
-        slots = stored(rest.groupBy("band", F.pmod(F.xxhash64("key"), F.lit(CENTRES)).alias("slot"))
-                       .agg(F.min("key").alias("centre"), F.count("*").alias("n")))
-        several = slots.groupBy("band").agg(F.sum("n").alias("all")).where("all > 1").select("band")
-        left = stored(rest.join(slots.join(several, "band", "left_semi").select("band", "centre"), "band"))
-    return reduce(DataFrame.unionByName, found).distinct()
+        # A centre has met its whole group and leaves it.
+        left = left.join(centres, ["band", "node"], "left_anti").select("band", "node", "rank")
 
 
 def classify(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS,
@@ -198,10 +219,11 @@ def classify(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int
         lambda batches: _bands(batches, bands, band_rows, shingle_words),
         docs.select("doc_id", text_key(), F.array(F.lit(0).cast("long")).alias("bands")).schema))
     texts = stored(signed.where(F.size("bands") > 0).groupBy("key")
-                   .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")))
-    roots = stored(components(_verified_links(docs, texts, shingle_words, similarity)))
-    rooted = texts.select("key", "doc_id").join(roots.withColumnRenamed("node", "key"), "key", "left").select(
-        "key", "doc_id", F.coalesce("root", "key").alias("root"))
+                   .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
+                   .withColumn("node", F.monotonically_increasing_id()))
+    links = reduce(DataFrame.unionByName, _verified_links(docs, texts, shingle_words, similarity))
+    roots = stored(components(links))
+    rooted = texts.join(roots, "node", "left").select("key", "doc_id", F.coalesce("root", "node").alias("root"))
     lowest = stored(rooted.groupBy("root").agg(F.min("doc_id").alias("class_id")))
     classes = stored(rooted.join(lowest, "root").select("key", "class_id"))
     return (signed.select("doc_id", "key").join(classes, "key", "left")
