@@ -82,7 +82,7 @@ def fit_letters(docs: DataFrame, label: str = "lang", sample_docs: int = SAMPLE_
                 total += np.bincount(_grams(data[a:b]), minlength=1 << GRAM_BITS)
         total[0] = 0
         counts.append(total / total.sum())
-    weights = np.log(np.maximum(np.array(counts).reshape(len(languages), -1), 1e-300))
+    weights = np.log(np.maximum(np.array(counts).reshape(len(languages), 1 << GRAM_BITS), 1e-300))
     weights[:, 0] = 0
     return LetterModel(languages, weights.astype(np.float32))
 
@@ -177,7 +177,7 @@ def identify(docs: DataFrame, declared: Column | None = None, host: Column | Non
                             F.array_position("_posterior", best).cast("int"))
     return (scored.withColumn("_posterior", posterior("_text", *[f"{key}_votes" for key in keys]))
             .withColumn("_posterior", F.when(judged, F.col("_posterior")))
-            .withColumns({"language": language, "confidence": F.coalesce(best, F.lit(0.0))})
+            .withColumns({"language": F.when(judged, language), "confidence": F.coalesce(best, F.lit(0.0))})
             .withColumn("accepted", F.col("language").isNotNull() & (F.col("confidence") >= min_confidence))
             .select(*names, *new))
 

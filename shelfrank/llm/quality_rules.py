@@ -22,6 +22,8 @@ MAX_REPEATED = 20
 WINDOW_WORDS = 5
 # Hosts whose shrunk failure rate is above this are rejected.
 MAX_HOST_RATE = 0.5
+# The prior counts as at least so many documents.
+LEAST_PRIOR = 10.0
 # A window's sort key is part of its hash, then its place in these low bits.
 PLACE_BITS = 28
 
@@ -88,7 +90,7 @@ def host_verdicts(judged: DataFrame, host: str = "source", max_rate: float = MAX
         return hosts.select(host, rate.alias("failure_rate"), F.lit(False).alias("host_failed"))
     mean = failed / n
     spread = hosts.agg(F.sum(F.col("n") * (rate - mean) ** 2) / n).first()[0]
-    strength = min(max(mean * (1 - mean) / spread - 1, 1.0), float(size)) if spread else float(size)
+    strength = max(LEAST_PRIOR, min(mean * (1 - mean) / spread - 1, float(size))) if spread else max(LEAST_PRIOR, float(size))
     shrunk = (F.col("failed") + mean * strength) / (F.col("n") + strength)
     return hosts.select(host, shrunk.alias("failure_rate"), (shrunk > max_rate).alias("host_failed"))
 

@@ -71,7 +71,7 @@ class WordEncoder:
         """Encode new words. Plain ones go in long rows, whose ids are cut
         where a word ends; a mark after a letter is always a token of its own."""
         stems = {w[:-1] if w[-1:] in self.marks and w[-2:-1].isalnum() else w for w in words}
-        stems -= self.ids.keys()
+        stems = {w for w in stems if w not in self.ids}
         plain = [w for w in stems if re.fullmatch(rb"[a-z]+", w)]
         other = [w for w in stems if not re.fullmatch(rb"[a-z]+", w)]
         self.ids.update(zip(other, self._encode(other)))
@@ -79,15 +79,16 @@ class WordEncoder:
         for row, ids in zip(rows, self._encode([b" ".join(r) for r in rows])):
             cuts = ((np.flatnonzero(self.ends[np.frombuffer(ids, "<u4")]) + 1) * 4).tolist()
             self.ids.update(zip(row, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
-        for w in words - self.ids.keys():
-            self.ids[w] = self.ids[w[:-1]] + self.marks[w[-1:]]
+        for w in words:
+            if w not in self.ids:
+                self.ids[w] = self.ids[w[:-1]] + self.marks[w[-1:]]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         for text in texts:
             # Lower case is what the tokenizer makes of A-Z; special tokens are kept as written.
             words = (text if b"<|" in text else text.lower()).split()
-            new = set(words).difference(self.ids)
+            new = {w for w in words if w not in self.ids}
             if new:
                 if len(self.ids) > REMEMBERED_WORDS:
                     self.ids.clear()
