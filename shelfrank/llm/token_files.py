@@ -19,12 +19,12 @@ file left by a lost or repeated task is never read.
 
 from __future__ import annotations
 
+import itertools
 import json
-import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,29 +72,33 @@ class WordEncoder:
         where a word ends; a mark after a letter is always a token of its own."""
         stems = {w[:-1] if w[-1:] in self.marks and w[-2:-1].isalnum() else w for w in words}
         stems = {w for w in stems if w not in self.ids}
-        plain = [w for w in stems if re.fullmatch(rb"[a-z]+", w)]
-        other = [w for w in stems if not re.fullmatch(rb"[a-z]+", w)]
-        self.ids.update(zip(other, self._encode(other)))
+        plain = [w for w in stems if w.decode().isalpha()]
+        other = [w for w in stems if not w.decode().isalpha()]
         rows = [plain[i:i + 500] for i in range(0, len(plain), 500)]
         for row, ids in zip(rows, self._encode([b" ".join(r) for r in rows])):
             cuts = ((np.flatnonzero(self.ends[np.frombuffer(ids, "<u4")]) + 1) * 4).tolist()
-            self.ids.update(zip(row, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
+            if len(cuts) == len(row):
+                self.ids.update(zip(row, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
+            else:  # a letter whose lower case is more than a letter ends a word early
+                other += row
+        self.ids.update(zip(other, self._encode(other)))
         for w in words:
             if w not in self.ids:
                 self.ids[w] = self.ids[w[:-1]] + self.marks[w[-1:]]
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        for text in texts:
+        texts = iter(texts)
+        while some := list(itertools.islice(texts, 64)):
             # Lower case is what the tokenizer makes of A-Z; special tokens are kept as written.
-            words = (text if b"<|" in text else text.lower()).split()
-            new = {w for w in words if w not in self.ids}
+            split = [(t if b"<|" in t else t.lower()).split() for t in some]
+            if len(self.ids) > REMEMBERED_WORDS:
+                self.ids.clear()
+            new = {w for words in split for w in words if w not in self.ids}
             if new:
-                if len(self.ids) > REMEMBERED_WORDS:
-                    self.ids.clear()
-                    new = set(words)
                 self.learn(new)
-            yield b"".join(map(self.ids.__getitem__, words))
+            for words in split:
+                yield b"".join(map(self.ids.__getitem__, words))
 
 
 _encoders: dict[int, WordEncoder] = {}
