@@ -27,3 +27,9 @@ def java_double_string(c: Column | str) -> Column:
     Spark's string cast uses that style, and downstream loaders parse it.
     """
     return (F.col(c) if isinstance(c, str) else c).cast("double").cast("string")
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum doubles to 18 decimal places, as decimals: the result does not
+    depend on the order in which rows arrive, so equal rows get equal sums."""
+    return F.sum(c.cast("decimal(28,18)")).cast("double")

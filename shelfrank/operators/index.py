@@ -23,6 +23,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import exact_sum
 from shelfrank.functions.text import (
     SHOP_MARKER,
     TERM_PATTERN,
@@ -190,7 +191,7 @@ def doc_norms(products: DataFrame, posting_rows: DataFrame) -> DataFrame:
     terms and ``sqrt(sum weight^2)`` over them; 0 when there are none."""
     per_doc = (posting_rows.groupBy("doc_id")
                .agg(F.count(F.lit(1)).alias("n_terms"),
-                    F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")))
+                    F.sqrt(exact_sum(F.col("weight") * F.col("weight"))).alias("norm")))
     ids = products.select("doc_id").distinct()
     return (ids.join(per_doc, "doc_id", "left")
             .select("doc_id",
@@ -298,7 +299,7 @@ def build_product_index(products: DataFrame, tokenizer: Tokenizer | None = None)
     weights = weights_from_tf(tf, products)
     post = tf.join(weights, "term").select("term", "doc_id", "tf", "weight")
     docs, forward = derive_from_postings(products, tok, post, weights)
-    norms = post.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    norms = post.groupBy("doc_id").agg(F.sqrt(exact_sum(F.col("weight") * F.col("weight"))).alias("norm"))
     return ProductIndex(postings=post, docs=docs, forward=forward, tokenizer=tok, products=products,
                         norms=norms)
 

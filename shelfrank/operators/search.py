@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import exact_sum
 from shelfrank.operators.index import ProductIndex, Tokenizer
 from shelfrank.operators.ranking import rank_within
 
@@ -92,8 +93,8 @@ def score_signatures(index: ProductIndex, sigs: DataFrame, scorer: str = "cosine
     per_doc = (_matches(index, sigs)
                .groupBy("q_terms", "n_tokens", "doc_id")
                .agg(F.count(F.lit(1)).alias("n_match"),
-                    F.sum("weight").alias("w_sum"),
-                    F.sum(F.col("tf") * F.col("weight")).alias("tfw_sum")))
+                    exact_sum(F.col("weight")).alias("w_sum"),
+                    exact_sum(F.col("tf") * F.col("weight")).alias("tfw_sum")))
     if scorer == "overlap":
         score = F.col("n_match") / F.col("n_tokens")
     elif scorer == "weight_sum":

@@ -36,7 +36,8 @@ def ingest_lines(spark: SparkSession, raw_lines: DataFrame, out_dir: str,
     outputs = [(landing.typed_rows(checked, source), os.path.join(out_dir, "typed", source))
                for source in landing.LAYOUTS]
     outputs.append((checked.where(~F.col("ok"))
-                    .select("file_name", "line_no", "source", "n_fields", "width"),
+                    .select("file_name", "line_no", "source", "n_fields", "width",
+                     F.array_join("fields", "\t").alias("line")),
                     os.path.join(out_dir, "quarantine")))
     try:
         # Fill the cache once, then write the outputs from it side by side.

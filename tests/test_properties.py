@@ -198,7 +198,7 @@ def test_salted_join_equals_plain_join_when_keys_are_split(spark):
         F.when(F.col("id") < 300, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("label"),
         (F.col("id") + 10_000).alias("user_id"))
     plain = notes.join(users, "label").select("label", "note_id", "user_id")
-    salted = salted_join(notes, users, "label", spread_by="note_id", rows_per_bucket=100)
+    salted = salted_join(notes, users, "label", spread_by="note_id")
     salted = salted.select("label", "note_id", "user_id")
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).count() == 0
