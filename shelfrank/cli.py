@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", default="errorifexists", help="save mode for the output")
     parser.add_argument("--run-date", help="run date of daily jobs, yyyy-MM-dd")
     parser.add_argument("--now", help="job clock of feed jobs, yyyy-MM-dd HH:mm:ss (UTC)")
+    parser.add_argument("--index-path", help="folder of a stored product index; built there if it has none")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -59,12 +60,17 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables_dir and out are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
+    job, options = registry[args.job], {}
+    if args.index_path:
+        if "index_path" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not read a stored index")
+        options["index_path"] = args.index_path
     spark = build_session(app_name=f"shelfrank-{args.job}")
     if args.run_date:
         spark.conf.set(RUN_DATE_KEY, args.run_date)
     if args.now:
         spark.conf.set(NOW_KEY, args.now)
-    registry[args.job](spark, args.tables_dir).write.mode(args.mode).format(args.format).save(args.out)
+    job(spark, args.tables_dir, **options).write.mode(args.mode).format(args.format).save(args.out)
     return 0
 
 

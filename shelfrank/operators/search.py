@@ -159,10 +159,18 @@ def first_query(queries: DataFrame) -> DataFrame:
     return queries.orderBy("query_id").limit(1)
 
 
+def with_titles(index: ProductIndex, answers: DataFrame) -> DataFrame:
+    """``answers`` with the title and hot of their products from the forward
+    index. Of several rows with one doc id the first by title counts. The few
+    answers are joined first, so the catalogue itself is not grouped."""
+    keys = answers.columns
+    return (answers.join(index.forward.select("doc_id", "title", "hot"), "doc_id")
+            .groupBy(*keys).agg(F.min(F.struct("title", "hot")).alias("_row"))
+            .select(*keys, "_row.title", "_row.hot"))
+
+
 def search_one(index: ProductIndex, query: DataFrame, scorer: str = "cosine",
                k: int | None = 5) -> DataFrame:
     """Best ``k`` documents for a one-query table with title and hot:
     ``(rank, doc_id, score, title, hot)``."""
-    top = search_batch(index, query, scorer=scorer, k=k)
-    return (top.join(index.docs.select("doc_id", "title", "hot"), "doc_id")
-            .select("rank", "doc_id", "score", "title", "hot"))
+    return with_titles(index, search_batch(index, query, scorer=scorer, k=k).drop("query_id"))

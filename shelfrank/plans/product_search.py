@@ -157,11 +157,52 @@ def weight_sum_product_search(spark: SparkSession, tables_dir: str) -> DataFrame
                                k=None).select("doc_id", "score")
 
 
-def cosine_product_search(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def open_or_build(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> ix.ProductIndex:
+    """The index stored at ``index_path``. If there is none yet, it is built
+    from the products first; without a path it goes to a new folder."""
+    if index_path:
+        try:
+            return load_index(spark, index_path)
+        except FileNotFoundError:
+            pass
+    return build_and_store(spark, tables_dir, index_path)
+
+
+def cosine_product_search(spark: SparkSession, tables_dir: str, k: int = 5,
+                          index_path: str | None = None) -> DataFrame:
     """The first query's five best products by cosine, read from the stored
     inverted and forward indexes."""
-    stored = build_and_store(spark, tables_dir)
-    return search.search_one(stored, search.first_query(_queries(spark, tables_dir)), k=k)
+    index = open_or_build(spark, tables_dir, index_path)
+    return search.search_one(index, search.first_query(_queries(spark, tables_dir)), k=k)
+
+
+def stored_index_search(spark: SparkSession, tables_dir: str, k: int = 5,
+                        index_path: str | None = None) -> DataFrame:
+    """Every query's five best products by cosine, with title and hot, from
+    an index that an earlier run stored at ``index_path``. Products that
+    changed since are found as they were when the index was built."""
+    index = open_or_build(spark, tables_dir, index_path)
+    return search.with_titles(index, search.search_batch(index, _queries(spark, tables_dir), "cosine", k))
+
+
+def search_click_quality(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """How often people open each of the ``k`` best products of a query text:
+    ``(text, rank, doc_id, searches, opened, open_rate)``.
+
+    Each search counts once, however often its result was opened. Results
+    that nobody opened stay, with 0. A text is answered once and its searches
+    are only counted, so a text that many people type is no hot key."""
+    queries = _queries(spark, tables_dir)
+    texts = queries.groupBy("text").agg(F.count(F.lit(1)).alias("searches"))
+    results = search.search_batch(_index(spark, tables_dir), texts.select(F.col("text").alias("query_id"), "text"),
+                                  "cosine", k).withColumnRenamed("query_id", "text")
+    clicks = load(spark, tables_dir, "search_clicks").select("query_id", "doc_id").distinct()
+    opened = (clicks.join(queries.select("query_id", "text"), "query_id")
+              .groupBy("text", "doc_id").agg(F.count(F.lit(1)).alias("opened")))
+    n_opened = F.coalesce("opened", F.lit(0)).cast("long")
+    return (results.join(texts, "text").join(opened, ["text", "doc_id"], "left")
+            .select("text", "rank", "doc_id", "searches", n_opened.alias("opened"),
+                    (n_opened / F.col("searches")).alias("open_rate")))
 
 
 def overlap_product_search(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ TABLES = (
     "list_media",
     "products",
     "search_queries",
+    "search_clicks",
     "rec_feed",
     "active_users",
     "seg_words",

@@ -125,3 +125,15 @@ def test_job_clock_comes_from_the_session_setting(spark, tables):
         spark.conf.unset(NOW_KEY)
     assert ttl == {5400}
     assert {r["ttl_seconds"] for r in feeds.feed_rows_without_filter(spark, tables, days=0).collect()} == {None}
+
+
+def test_search_reads_a_stored_index_without_building_it_again(spark, tables, tmp_path):
+    path = str(tmp_path / "index")
+    first = product_search.stored_index_search(spark, tables, index_path=path).collect()
+    versions = os.listdir(path)
+    again = product_search.stored_index_search(spark, tables, index_path=path).collect()
+    one = product_search.cosine_product_search(spark, tables, index_path=path).collect()
+    assert os.listdir(path) == versions and len(versions) == 1
+    assert {tuple(r) for r in first} == {tuple(r) for r in again}
+    lowest = min(r["query_id"] for r in first)
+    assert {(r["rank"], r["doc_id"]) for r in one} <= {(r["rank"], r["doc_id"]) for r in first if r["query_id"] == lowest}
