@@ -44,7 +44,7 @@ IDS_FRAME = 0x184D2A50
 TABLE_ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 
 # Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 class WordEncoder:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are handled in runs of about this many bytes (a longer one by itself).
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 #: Bytes of words that ASCII white space separates.
