@@ -9,11 +9,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# The last day the tables cover; daily jobs use it unless told otherwise.
-DEFAULT_RUN_DATE = "2026-06-30"
-# The job clock that expiring feed keys are computed from, unless told otherwise.
-DEFAULT_NOW = "2026-06-30 10:30:00"
-
 RUN_DATE_KEY = "spark.shelfrank.runDate"
 NOW_KEY = "spark.shelfrank.now"
 WORK_DIR_KEY = "spark.shelfrank.workDir"
@@ -94,17 +89,19 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 
 def run_date(spark: SparkSession, value: str | dt.date | None = None) -> dt.date:
     """The run date of a daily job: the argument, else the session setting
-    ``spark.shelfrank.runDate``, else the last day the tables cover."""
+    ``spark.shelfrank.runDate``, else today in UTC."""
     if isinstance(value, dt.date):
         return value
-    text = value or spark.conf.get(RUN_DATE_KEY, None) or DEFAULT_RUN_DATE
-    return dt.date.fromisoformat(text)
+    text = value or spark.conf.get(RUN_DATE_KEY, None)
+    return dt.date.fromisoformat(text) if text else dt.datetime.now(dt.timezone.utc).date()
 
 
 def job_now(spark: SparkSession, value: str | dt.datetime | None = None) -> dt.datetime:
     """The UTC clock of a feed job: the argument, else ``spark.shelfrank.now``,
-    else the default job clock."""
+    else the current time."""
     if isinstance(value, dt.datetime):
         return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
-    text = value or spark.conf.get(NOW_KEY, None) or DEFAULT_NOW
+    text = value or spark.conf.get(NOW_KEY, None)
+    if not text:
+        return dt.datetime.now(dt.timezone.utc)
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)

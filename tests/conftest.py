@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from shelfrank.session import build_session
+from shelfrank.session import NOW_KEY, RUN_DATE_KEY, build_session
 from shelfrank.sources.tables import TABLES, table_path
 
 
@@ -30,6 +30,9 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("local[8]", app_name="shelfrank-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    # The clock that the jobs' SQL statements assume.
+    session.conf.set(RUN_DATE_KEY, "2026-06-30")
+    session.conf.set(NOW_KEY, "2026-06-30 10:30:00")
     yield session
     session.stop()
 

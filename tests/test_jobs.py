@@ -118,11 +118,12 @@ def test_command_line_runs_a_job_and_lists_all(spark, tables, tmp_path, capsys):
 def test_job_clock_comes_from_the_session_setting(spark, tables):
     from shelfrank.plans import feeds
     from shelfrank.session import NOW_KEY
+    before = spark.conf.get(NOW_KEY)
     spark.conf.set(NOW_KEY, "2026-06-30 23:30:00")
     try:
         ttl = {r["ttl_seconds"] for r in feeds.feed_rows_without_filter(spark, tables).collect()}
     finally:
-        spark.conf.unset(NOW_KEY)
+        spark.conf.set(NOW_KEY, before)
     assert ttl == {5400}
     assert {r["ttl_seconds"] for r in feeds.feed_rows_without_filter(spark, tables, days=0).collect()} == {None}
 
