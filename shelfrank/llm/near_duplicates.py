@@ -9,9 +9,10 @@ for long documents only the few darts that arrive early are ever made.
 
 Identical texts are one text from the start. Texts that agree in all
 coordinates of a band form a group. They are compared exactly, each with a few
-centres of its groups instead of with every other text. Rounds with new
-centres follow until every group is connected, all its texts have been centres,
-or a round with the most promising centres finds hardly any further link.
+centres of its groups instead of with every other text. In later rounds the
+largest connected part of a group offers one of its texts to the rest, so a
+round joins no more pairs than the groups have members. Rounds end when every
+group is connected, or when one finds no further link.
 """
 
 from __future__ import annotations
@@ -31,10 +32,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # A pair at the threshold shares no band with probability (1 - 0.8**6)**32 < 1e-4.
 BANDS, BAND_ROWS = 32, 6
-# Centres of a band group that a text is compared with in later rounds.
-CENTRES = 4
-# Rounds end when fewer comparisons than this share find a link.
-LAST_SHARE = 0.001
 
 _U = np.uint64
 
@@ -174,33 +171,33 @@ def _verified_links(docs: DataFrame, texts: DataFrame, size: int, similarity: fl
                     .dropDuplicates(["doc_id", "key"]).select("node", "text")
                     .mapInArrow(lambda batches: _elements(batches, size), "node long, elements binary"))
 
-    def compare(pairs: DataFrame) -> tuple[DataFrame, float]:
-        """The links among ``pairs`` and their share."""
+    def compare(pairs: DataFrame) -> DataFrame:
+        """The links among ``pairs``."""
         sides = [bodies.select(F.col("node").alias(c), F.col("elements").alias(f"of_{c}")) for c in "ab"]
         compared = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "of_a", "of_b")
                           .mapInArrow(lambda batches: _similar(batches, similarity), "a long, b long, same boolean"))
-        share = compared.agg(F.avg(F.col("same").cast("int"))).first()[0]
-        return compared.where("same").select("a", "b"), share or 0.0
+        return compared.where("same").select("a", "b")
 
     # First, each text with one centre: the best of all its groups.
     centres = stored(left.groupBy("band").agg(F.max("rank").alias("centre")))
-    links, share = compare(left.join(centres, "band").groupBy(F.col("node").alias("a"))
-                           .agg((-F.max("centre")["id"]).alias("b")).where("a != b"))
-    found = [links]
+    found = [compare(left.join(centres, "band").groupBy(F.col("node").alias("a"))
+                     .agg((-F.max("centre")["id"]).alias("b")).where("a != b"))]
     while True:
         # Only groups that hold several unconnected texts need more work.
         roots = stored(components(reduce(DataFrame.unionByName, found)))
         rooted = left.join(roots, "node", "left").select("band", "node", "rank", F.coalesce("root", "node").alias("root"))
         several = rooted.groupBy("band").agg((F.min("root") != F.max("root")).alias("open")).where("open")
         left = stored(rooted.join(stored(several.select("band")), "band", "left_semi"))
-        if (len(found) > 1 and share < LAST_SHARE) or left.isEmpty():
+        if (len(found) > 1 and found[-1].isEmpty()) or left.isEmpty():
             return found
-        centres = stored(left.groupBy("band", F.pmod(F.xxhash64("root"), F.lit(CENTRES)).alias("slot"))
-                         .agg(F.max(F.struct("rank", "root", "node")).alias("centre")).select("band", "centre.*"))
+        # The largest connected part of a group offers a centre to the rest.
+        parts = (left.groupBy("band", "root")
+                 .agg(F.count("*").alias("n"), F.max(F.struct(F.xxhash64("node", "band"), "node")).alias("pick")))
+        centres = stored(parts.groupBy("band").agg(F.max(F.struct("n", "root", "pick")).alias("part"))
+                         .select("band", F.col("part.pick.node").alias("node"), F.col("part.root").alias("root")))
         pairs = (left.join(centres.select("band", F.col("node").alias("b"), F.col("root").alias("b_root")), "band")
                  .where("root != b_root").select(F.col("node").alias("a"), "b").distinct())
-        links, share = compare(pairs)
-        found.append(links)
+        found.append(compare(pairs))
         # A centre has met its whole group and leaves it.
         left = left.join(centres, ["band", "node"], "left_anti").select("band", "node", "rank")
 
