@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 import struct
 import uuid
 import zlib
@@ -43,7 +44,8 @@ SEEK_TABLE_FRAME = 0x184D2A5E
 IDS_FRAME = 0x184D2A50
 TABLE_ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 
-# Encoded words that a Python worker remembers before it starts afresh.
+# Encoded words after which a Python worker forgets those it has not met since
+# it last did so; it remembers up to twice as many.
 REMEMBERED_WORDS = 100_000
 
 
@@ -52,10 +54,13 @@ class WordEncoder:
     white space, encoding each distinct word once."""
 
     def __init__(self, tokenizer_json: str):
+        # Spark gives a task one core; the tokenizer's own threads only add work.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.ids: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(True)
         suffix = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -93,10 +98,12 @@ class WordEncoder:
             # Lower case is what the tokenizer makes of A-Z; special tokens are kept as written.
             split = [(t if b"<|" in t else t.lower()).split() for t in some]
             if len(self.ids) > REMEMBERED_WORDS:
-                self.ids.clear()
-            new = {w for words in split for w in words if w not in self.ids}
-            if new:
-                self.learn(new)
+                self.ids, self.earlier = {}, self.ids
+            new = set().union(*split).difference(self.ids)
+            known = new & self.earlier.keys()
+            self.ids.update((w, self.earlier[w]) for w in known)
+            if len(new) > len(known):
+                self.learn(new - known)
             for words in split:
                 yield b"".join(map(self.ids.__getitem__, words))
 
@@ -244,8 +251,6 @@ def tokenized_documents(spark: SparkSession, tables_dir: str, docs: DataFrame |
     a new shared folder and return what they hold, read back from them.
     ``tokenizer`` is the path of a tokenizer file; by default the word
     tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    import os
-
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as source:
         spec = source.read()
