@@ -10,8 +10,8 @@ for long documents only the few darts that arrive early are ever made.
 Identical texts are one text from the start. Texts that agree in all
 coordinates of a band form a group. They are compared exactly, each with a few
 centres of its groups instead of with every other text. In later rounds the
-largest connected part of a group offers one of its texts to the rest, so a
-round joins no more pairs than the groups have members. Rounds end when every
+largest connected part of a group offers two of its texts to the rest, so a
+round joins at most two pairs for each member of a group. Rounds end when every
 group is connected, or when one finds no further link.
 """
 
@@ -182,24 +182,35 @@ def _verified_links(docs: DataFrame, texts: DataFrame, size: int, similarity: fl
     centres = stored(left.groupBy("band").agg(F.max("rank").alias("centre")))
     found = [compare(left.join(centres, "band").groupBy(F.col("node").alias("a"))
                      .agg((-F.max("centre")["id"]).alias("b")).where("a != b"))]
+    roots = stored(components(found[0]))
+    left = left.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     while True:
         # Only groups that hold several unconnected texts need more work.
-        roots = stored(components(reduce(DataFrame.unionByName, found)))
-        rooted = left.join(roots, "node", "left").select("band", "node", "rank", F.coalesce("root", "node").alias("root"))
-        several = rooted.groupBy("band").agg((F.min("root") != F.max("root")).alias("open")).where("open")
-        left = stored(rooted.join(stored(several.select("band")), "band", "left_semi"))
-        if (len(found) > 1 and found[-1].isEmpty()) or left.isEmpty():
+        left = stored(left)
+        several = left.groupBy("band").agg((F.min("root") != F.max("root")).alias("open")).where("open")
+        left = stored(left.join(several, "band", "left_semi"))
+        if left.isEmpty():
             return found
-        # The largest connected part of a group offers a centre to the rest.
-        parts = (left.groupBy("band", "root")
-                 .agg(F.count("*").alias("n"), F.max(F.struct(F.xxhash64("node", "band"), "node")).alias("pick")))
-        centres = stored(parts.groupBy("band").agg(F.max(F.struct("n", "root", "pick")).alias("part"))
-                         .select("band", F.col("part.pick.node").alias("node"), F.col("part.root").alias("root")))
+        # The largest connected part of a group offers two centres to the rest.
+        pick = F.struct(F.xxhash64("node", "band"), "node")
+        parts = left.groupBy("band", "root").agg(
+            F.count("*").alias("n"), F.min(pick).alias("low"), F.max(pick).alias("high"))
+        centres = stored(parts.groupBy("band").agg(F.max(F.struct("n", "root", "low", "high")).alias("part"))
+                         .select("band", F.explode(F.array("part.low.node", "part.high.node")).alias("node"),
+                                 F.col("part.root").alias("root")).distinct())
         pairs = (left.join(centres.select("band", F.col("node").alias("b"), F.col("root").alias("b_root")), "band")
                  .where("root != b_root").select(F.col("node").alias("a"), "b").distinct())
-        found.append(compare(pairs))
-        # A centre has met its whole group and leaves it.
-        left = left.join(centres, ["band", "node"], "left_anti").select("band", "node", "rank")
+        links = compare(pairs)
+        if links.isEmpty():
+            return found
+        found.append(links)
+        # The new links connect parts; centres have met their whole group and leave it.
+        ends = [left.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")).distinct() for c in "ab"]
+        joined = stored(components(links.join(ends[0], "a").join(ends[1], "b")
+                                   .select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))))
+        left = (left.join(centres, ["band", "node"], "left_anti")
+                .join(joined.select(F.col("node").alias("root"), F.col("root").alias("_next")), "root", "left")
+                .select("band", "node", F.coalesce("_next", "root").alias("root")))
 
 
 def classify(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS,
