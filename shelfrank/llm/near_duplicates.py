@@ -12,7 +12,10 @@ coordinates of a band form a group. They are compared exactly, each with a few
 centres of its groups instead of with every other text. In later rounds the
 largest connected part of a group offers two of its texts to the rest, so a
 round joins at most two pairs for each member of a group. Rounds end when every
-group is connected, or when one finds no further link.
+group is connected, or when one finds few links. The texts of groups that are
+still unconnected are then compared wherever two of them can be similar: in an
+order of all shingles from rare to frequent, two similar texts share one of
+their first.
 """
 
 from __future__ import annotations
@@ -32,6 +35,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # A pair at the threshold shares no band with probability (1 - 0.8**6)**32 < 1e-4.
 BANDS, BAND_ROWS = 32, 6
+# Counters that tell rare shingles from frequent ones. Shingles that share a
+# counter seem more frequent, which costs time but loses no pair.
+COUNTERS = 1 << 22
+# Rounds of centres go on while one finds so many links for each open text.
+CENTRES_PAY = 0.02
 
 _U = np.uint64
 
@@ -122,6 +130,57 @@ def _similar(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(same, pa.bool_())], ["a", "b", "same"])
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(counter, n): how many elements fall on each counter."""
+    n = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for x in batch.column(0):
+            np.add.at(n, np.frombuffer(x.as_buffer(), np.uint32) % COUNTERS, 1)
+    used = np.flatnonzero(n)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(n[used])], ["counter", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
+    """The first elements of each text, from rare to frequent, with the number
+    of elements from there on: so many that a similar text has one of them
+    among its own first. Elements of no other text are left out."""
+    for batch in batches:
+        rows = [(np.zeros(0, np.int64),) * 3]
+        for x in batch.column(2):
+            own = np.frombuffer(x.as_buffer(), np.uint32)
+            n = counts[own % COUNTERS]
+            order = np.lexsort((own, n))[:len(own) - int(np.ceil(similarity * len(own) - 1e-6)) + 1]
+            at = np.flatnonzero(n[order] > 1)
+            rows.append((own[order[at]].astype(np.int64), len(own) - at, np.full(len(at), len(own))))
+        text = np.repeat(np.arange(len(batch)), [len(r[0]) for r in rows[1:]])
+        columns = [pa.array(np.concatenate(c)) for c in zip(*rows)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), *columns],
+            ["node", "root", "element", "rest", "size"])
+
+
+def _possible_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of ``texts`` (node, root, elements) with different
+    roots that can have the given similarity."""
+    found = (texts.select("elements").mapInArrow(_counted, "counter long, n long")
+             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    first = stored(texts.select("node", "root", "elements").mapInArrow(
+        lambda batches: _rarest(batches, shared.value, similarity),
+        "node long, root long, element long, rest long, size long"))
+    a, b = (first.select("element", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "rest", "size")])
+            for s in "ab")
+    # At the first element that two texts share, what is left of each must
+    # hold all that they have in common.
+    needed = similarity / (1 + similarity) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    return (a.join(b, "element")
+            .where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
+                   & (F.least("rest_a", "rest_b") >= needed))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def text_key():
     """A 128-bit key of a whole text, null as empty."""
     return F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key")
@@ -201,9 +260,11 @@ def _verified_links(docs: DataFrame, texts: DataFrame, size: int, similarity: fl
         pairs = (left.join(centres.select("band", F.col("node").alias("b"), F.col("root").alias("b_root")), "band")
                  .where("root != b_root").select(F.col("node").alias("a"), "b").distinct())
         links = compare(pairs)
-        if links.isEmpty():
-            return found
         found.append(links)
+        open_texts = stored(left.select("node", "root").distinct())
+        if links.count() < CENTRES_PAY * open_texts.count():
+            rest = stored(bodies.join(open_texts, "node"))
+            return [*found, compare(_possible_pairs(rest, similarity))]
         # The new links connect parts; centres have met their whole group and leave it.
         ends = [left.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")).distinct() for c in "ab"]
         joined = stored(components(links.join(ends[0], "a").join(ends[1], "b")

@@ -218,6 +218,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({*root, 900, 901})
 
 
+def test_near_duplicates_inside_a_large_group_of_varied_copies(spark):
+    rng = random.Random(8)
+    base, rows = [f"w{i}" for i in range(200)], []
+    for pair in range(150):
+        # Each pair replaces a part of its own, so that pairs are unlike each other.
+        at = rng.randint(0, 100)
+        own = base[:at] + [f"p{pair}.{i}" for i in range(60)] + base[at + 60:]
+        rows += [(2 * pair, " ".join(own)), (2 * pair + 1, " ".join([*own[:-1], f"last{pair}"]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    # Short bands put nearly all texts into the same few groups.
+    found = near_duplicates.classify(table, bands=6, band_rows=1).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(300)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     keys = np.sort(np.random.default_rng(1).integers(0, 2**63, 1500).astype(np.uint64))
     both = np.concatenate([keys[:1000], keys[500:]])
