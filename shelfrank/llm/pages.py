@@ -4,7 +4,7 @@ A page is a row of words and tags. Words score above zero and tags below it,
 the more so the more often labelled pages have that tag outside of their
 article. One pass finds the contiguous stretch with the highest sum. Elements
 that are never article text (menus, adverts, forms, scripts and the like) have
-no words that count, and inside the stretch their text is left out.
+no words and no tags that count, and inside the stretch their text is left out.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ def main_text(page: str, scores: dict[str, float]) -> str:
     parts, best, total, start, span = [], 0.0, 0.0, 0, (0, 0)
     for tag, text, counts, _ in tokens(page):
         if tag:
-            score = scores.get(tag, -0.01)
+            score = scores.get(tag, -0.01) if counts else 0.0
             parts.append("" if tag in _INLINE else " ")
         else:
             text = html.unescape(text) if counts else ""

@@ -120,6 +120,14 @@ def test_page_text(spark):
     assert found == {1: "A & B some text here end", 2: "", 3: "", 4: "only this", 5: ""}
 
 
+def test_page_text_goes_on_after_a_long_link_list():
+    before, after = "one " * 100, "two " * 120
+    links = "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(60))
+    page = f"<p>{before}</p><div class='related'><ul>{links}</ul></div><p>{after}</p>"
+    scores = {"li": -2.0, "a": -2.0, "ul": -2.0, "div": -1.0, "p": -0.01}
+    assert pages.main_text(page, scores).split() == (before + after).split()
+
+
 def test_token_files_round_trip(docs, tokenizer, tmp_path):
     from tokenizers import Tokenizer
 
