@@ -43,6 +43,19 @@ _ASIDE_MARKS = {
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
+# Elements whose start ends an open paragraph.
+_ENDS_P = set("address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
+              "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table "
+              "ul".split())
+_CELLS = {"td", "th", "caption", "table"}
+_LISTS = {"ul", "ol", "menu"}
+# A paragraph outside of these is not ended from inside them.
+_NO_P = _ENDS_P | _CELLS | {"button"}
+# Elements whose start ends an open one of these, unless one of those is between them.
+_ENDS = {"li": ({"li"}, _LISTS), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+         "option": ({"option"}, {"select"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
+         "th": ({"td", "th"}, {"tr", "table"})} | {
+             part: ({"thead", "tbody", "tfoot"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -54,36 +67,63 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return any(m in _ASIDE_MARKS for m in re.split(r"[^a-z0-9]+", marks))
 
 
+def _innermost(opened: list[str], names: set[str], until: set[str]) -> int:
+    """The place of the innermost open element of ``names``, or the end of
+    ``opened`` if there is none inside the innermost of ``until``."""
+    for i in range(len(opened) - 1, -1, -1):
+        if opened[i] in names:
+            return i
+        if opened[i] in until:
+            break
+    return len(opened)
+
+
+def _ended(opened: list[str], name: str, closing: bool) -> int:
+    """The place in ``opened`` from which a tag ends the open elements."""
+    if closing:
+        until = {"table"} if name in _ENDS and name not in ("li", "dt", "dd") else _LISTS if name == "li" else _CELLS
+        if name in _INLINE:
+            until = _NO_P
+        return _innermost(opened, {name}, until)
+    at = _innermost(opened, *_ENDS[name]) if name in _ENDS else len(opened)
+    return min(at, _innermost(opened, {"p"}, _NO_P)) if name in _ENDS_P else at
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """(tag, text, counts, in_article) in page order: tags have a name and no
     text, texts no name. ``counts`` is false inside elements that never hold
-    article text. An element that is not closed lasts to the end of the page."""
-    at, skip, depth, article = 0, "", 0, 0
+    article text. An element without an end tag lasts until a tag that cannot
+    be inside it, the end of its parent or the end of the page."""
+    at, article = 0, 0
+    # The open elements, and the place there of one that is left out.
+    opened: list[str] = []
+    skip = None
     while at < len(page):
         m = _TOKEN.search(page, at)
         text = page[at:m.start() if m else len(page)]
         if text:
-            yield "", text, not skip, article > 0
+            yield "", text, skip is None, article > 0
         if not m:
             break
-        at, name = m.end(), (m[2] or "").lower()
+        at, name, closing = m.end(), (m[2] or "").lower(), bool(m[1])
         if not name:
             continue
-        if name == "article" and not skip:
-            article = max(0, article + (-1 if m[1] else 1))
-        if skip:
-            depth += (name == skip) * (-1 if m[1] else 1)
-            if not depth:
-                skip = ""
-            yield name, "", False, article > 0
-            continue
-        yield name, "", True, article > 0
-        if not m[1] and name not in _VOID and _is_aside(name, m[3] or "", article > 0):
-            if name in _RAW:
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            else:
-                skip, depth = name, 1
+        end = _ended(opened, name, closing)
+        article -= opened[end:skip].count("article")
+        del opened[end:]
+        counts = skip is None or end < skip or (end == skip and not closing)
+        if skip is not None and end <= skip:
+            skip = None
+        if not closing and name in _RAW:
+            last = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            at = last.end() if last else len(page)
+        elif not closing and name not in _VOID:
+            if skip is None:
+                article += name == "article"
+                if _is_aside(name, m[3] or "", article > 0):
+                    skip = len(opened)
+            opened.append(name)
+        yield name, "", counts, article > 0
 
 
 def tag_scores(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:

@@ -128,6 +128,17 @@ def test_page_text_goes_on_after_a_long_link_list():
     assert pages.main_text(page, scores).split() == (before + after).split()
 
 
+@pytest.mark.parametrize("page", [
+    "<p class='notice'>Sale<p>Second paragraph",
+    "<ul><li class='ad'>Sale<li>Second paragraph</ul>",
+    "<div><p class='notice'>Sale <b>now</b></div>Second paragraph",
+    "<div><section class='promo'>Sale<ul><li>one<li>two</ul></div><p>Second paragraph",
+    "<div><aside><script>'</div>'</script>Sale</aside></div><p>Second paragraph",
+    "<aside><p>Sale</p></b><div>more</div></aside><p>Second paragraph</p>"])
+def test_page_text_goes_on_after_elements_without_an_end_tag(page):
+    assert pages.main_text(page, {}) == "Second paragraph"
+
+
 def test_token_files_round_trip(docs, tokenizer, tmp_path):
     from tokenizers import Tokenizer
 
