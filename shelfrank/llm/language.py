@@ -22,6 +22,8 @@ from shelfrank.llm.words import LOWER, SLICE_BYTES, text_bytes
 
 # Labelled documents that the letter model is fitted to, at most about so many.
 SAMPLE_DOCS = 4_000
+# Of each language at least about so many, or all that there are.
+LANGUAGE_DOCS = 500
 # Counts that a group needs before it outweighs the level above it.
 PRIOR_WEIGHT = 20.0
 MIN_CONFIDENCE = 0.5
@@ -67,11 +69,18 @@ class LetterModel:
 def fit_letters(docs: DataFrame, label: str = "lang", sample_docs: int = SAMPLE_DOCS,
                 id_col: str = "doc_id") -> LetterModel:
     """Fit the letter model to about ``sample_docs`` whole labelled texts,
-    chosen by a hash of their id. Without labelled texts it knows no language."""
-    labelled = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, sample_docs / max(1, labelled.count()))
-    chosen = F.pmod(F.xxhash64(F.lit("letters"), id_col), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
-    sample = labelled.where(chosen).select(F.col(label).alias("label"), "text").toArrow()
+    chosen by a hash of their id, and to more of languages that would have
+    fewer than ``LANGUAGE_DOCS`` among them. It knows every language that
+    labels a text. Without labelled texts it knows no language."""
+    labelled = (docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
+                .select(F.col(label).alias("label"), F.col(id_col).alias("id"), "text"))
+    # The lowest hash of each language is always in, however few are drawn.
+    place = F.pmod(F.xxhash64(F.lit("letters"), "id"), F.lit(1 << 40))
+    counts = stored(labelled.groupBy("label").agg(F.count("*").alias("n"), F.min(place).alias("least")))
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    share = F.least(F.lit(1.0), F.greatest(F.lit(sample_docs / total), LANGUAGE_DOCS / F.col("n")))
+    limits = counts.select("label", F.greatest("least", (share * (1 << 40)).cast("long")).alias("limit"))
+    sample = labelled.join(limits, "label").where(place <= F.col("limit")).select("label", "text").toArrow()
     labels = np.array(sample.column("label").to_pylist(), object)
     languages, counts = sorted(set(labels)), []
     for language in languages:

@@ -75,6 +75,12 @@ def test_language_of_clear_texts_and_of_nothing(spark):
     assert found[102]["language"] == "vo" and found[100]["language"] is None
 
 
+def test_a_rare_language_is_known_among_many_texts(spark):
+    rows = spark.range(60_000).selectExpr("id AS doc_id", "if(id = 7, 'is', 'en') AS lang",
+                                          "if(id = 7, 'þetta er íslenska', 'this is english') AS text")
+    assert language.fit_letters(rows, sample_docs=100).languages == ["en", "is"]
+
+
 def test_language_evidence_decides_unclear_texts():
     flat, total = np.zeros((1, 2)), np.array([50.0, 50.0])
     assert language.fuse(flat, flat, flat, flat, flat, total)[0] == pytest.approx([0.5, 0.5])
