@@ -6,21 +6,20 @@ failed batch raises, so the task - and after Spark's retries, the job - fails.
 Writes are keyed upserts, so a retried task rewriting the same keys is safe.
 
 Any client can be plugged in as a :class:`BatchStore`. :class:`FileKeyValueStore`
-keeps the store as JSON-lines batch files in a shared folder, which is what
-the jobs and tests use when no external store is configured.
+keeps the rows in a folder that Spark writes and reads, on any file system it
+knows, which is what the jobs use when no external store is configured.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import os
 import sys
 import time
+import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BatchWriter = Callable[[list[dict]], None]
@@ -44,48 +43,32 @@ class BatchStore:
 
 
 class FileKeyValueStore(BatchStore):
-    """A key-value store kept as batch files: ``<path>/v=<version>/<part>-<seq>.jsonl``.
+    """Keyed rows in a shared folder: ``<path>/v=<version>/run=<id>/``, a new
+    folder for each write.
 
     Reading resolves each key to its row with the greatest version, so a
     written key replaces any earlier value and expiry.
     """
 
     def __init__(self, path: str):
-        if path.startswith("file:"):
-            path = path[len("file:"):].lstrip("/")
-            path = "/" + path
         self.path = path
 
-    def batch_writer(self, version: int) -> BatchWriter:
-        root = os.path.join(self.path, f"v={version:020d}")
-        state = {"seq": 0}
-
-        def write(batch: list[dict]) -> None:
-            ctx = TaskContext.get()
-            part = ctx.partitionId() if ctx else 0
-            os.makedirs(root, exist_ok=True)
-            name = os.path.join(root, f"part-{part:05d}-{state['seq']:06d}.jsonl")
-            state["seq"] += 1
-            tmp = f"{name}.{os.getpid()}.tmp"
-            with open(tmp, "w", encoding="utf-8") as f:
-                for row in batch:
-                    f.write(json.dumps(row, ensure_ascii=False) + "\n")
-            os.replace(tmp, name)
-
-        return write
+    def write(self, rows: DataFrame, batch_size: int, version: int) -> int:
+        """Add ``rows`` in files of at most ``batch_size``; returns how many."""
+        folder = f"{self.path}/v={version:020d}/run={uuid.uuid4().hex}"
+        rows = rows.select("key", "value", "ttl_seconds")
+        rows.write.option("maxRecordsPerFile", batch_size).json(folder)
+        return rows.sparkSession.read.schema(rows.schema).json(folder).count()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Current ``(key, value, ttl_seconds)`` of every key."""
-        if not os.path.isdir(self.path):
+        """Current ``(key, value, ttl_seconds)`` of every key; none if nothing
+        was ever written."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder):
             return spark.createDataFrame([], "key string, value string, ttl_seconds long")
-        raw = (spark.read.schema("key string, value string, ttl_seconds long")
-               .json(os.path.join(self.path, "v=*", "*.jsonl"))
-               .withColumn("_file", F.input_file_name()))
-        with_version = raw.withColumn(
-            "version", F.regexp_extract("_file", r"v=(\d+)", 1).cast("long"))
-        latest = Window.partitionBy("key").orderBy(F.col("version").desc(), F.col("_file").desc())
-        return (with_version.withColumn("_r", F.row_number().over(latest))
-                .where(F.col("_r") == 1).select("key", "value", "ttl_seconds"))
+        rows = spark.read.schema("key string, value string, ttl_seconds long, v long, run string").json(self.path)
+        latest = F.max_by(F.struct("value", "ttl_seconds"), F.struct("v", "run", "value", "ttl_seconds"))
+        return rows.groupBy("key").agg(latest.alias("row")).select("key", "row.value", "row.ttl_seconds")
 
 
 def _batches(rows: Iterable, batch_size: int) -> Iterable[list[dict]]:
@@ -105,7 +88,10 @@ def publish_rows(rows: DataFrame, store: BatchStore, batch_size: int = 50,
     most ``batch_size`` per partition; returns the number of rows written."""
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
-    write = store.batch_writer(version if version is not None else time.time_ns())
+    version = version if version is not None else time.time_ns()
+    if isinstance(store, FileKeyValueStore):
+        return store.write(rows, batch_size, version)
+    write = store.batch_writer(version)
     # Updated inside an action, so each successful task counts once.
     counter = rows.sparkSession.sparkContext.accumulator(0)
 

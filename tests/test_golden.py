@@ -272,7 +272,7 @@ def test_publish_sends_batches_of_fifty(spark, tmp_path):
                                  "key string, value string, ttl_seconds long").coalesce(1)
     store = FileKeyValueStore(str(tmp_path / "store"))
     assert publish_rows(rows, store, batch_size=50, version=1) == 120
-    sizes = sorted(len(p.read_text().splitlines()) for p in (tmp_path / "store").rglob("*.jsonl"))
+    sizes = sorted(len(p.read_text().splitlines()) for p in (tmp_path / "store").rglob("part-*.json"))
     assert sizes == [20, 50, 50]
     assert store.read(spark).count() == 120
     publish_rows(spark.createDataFrame([("k1", "new", 5)], "key string, value string, ttl_seconds long"),
@@ -280,6 +280,18 @@ def test_publish_sends_batches_of_fifty(spark, tmp_path):
     assert as_map(store.read(spark), "key", "value")["k1"] == "new"
 
 
+def test_published_rows_are_found_on_any_file_system(spark, tmp_path):
+    from shelfrank.sinks.kv_store import FileKeyValueStore, publish_rows
+    # A path that only Spark's file systems can resolve.
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.shelf.link./kv", tmp_path.as_uri())
+    store = FileKeyValueStore("viewfs://shelf/kv/store")
+    assert store.read(spark).count() == 0
+    publish_rows(spark.createDataFrame([("k", "v", 5)], "key string, value string, ttl_seconds long"), store)
+    assert [tuple(r) for r in store.read(spark).collect()] == [("k", "v", 5)]
+    assert (tmp_path / "store").is_dir()
+
+
 def test_text_files_round_trip(spark, tmp_path):
     scores = spark.createDataFrame([(1, 1e-4), (2, float("-inf")), (3, 3.0)], "item_id long, score double")
     path = str(tmp_path / "scores")
