@@ -13,6 +13,9 @@ Each module holds one operator over documents or pages and the job
 * ``quality_rules``   - rule-based quality with host verdicts
 * ``model_scores``    - probability of texts under small trained models
 * ``mixing``          - sampling sources to target weights
+* ``shingle_join``    - documents that share most of their word sequences
+* ``hard_negatives``  - close vectors of other labels, for contrastive training
+* ``conversations``   - cheapest repairs of damaged conversations
 
-``storage``, ``words`` and ``exchange`` are their shared helpers.
+``storage`` and ``words`` are their shared helpers.
 """
