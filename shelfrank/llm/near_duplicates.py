@@ -118,7 +118,7 @@ def _elements(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["node", "elements"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+def similar_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Mark the pairs whose elements have at least the given similarity."""
     for batch in batches:
         same = []
@@ -159,7 +159,7 @@ def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray, similarity: f
             ["node", "root", "element", "rest", "size"])
 
 
-def _possible_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+def possible_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     """All pairs (a, b) of ``texts`` (node, root, elements) with different
     roots that can have the given similarity."""
     found = (texts.select("elements").mapInArrow(_counted, "counter long, n long")
@@ -234,7 +234,7 @@ def _verified_links(docs: DataFrame, texts: DataFrame, size: int, similarity: fl
         """The links among ``pairs``."""
         sides = [bodies.select(F.col("node").alias(c), F.col("elements").alias(f"of_{c}")) for c in "ab"]
         compared = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "of_a", "of_b")
-                          .mapInArrow(lambda batches: _similar(batches, similarity), "a long, b long, same boolean"))
+                          .mapInArrow(lambda batches: similar_pairs(batches, similarity), "a long, b long, same boolean"))
         return compared.where("same").select("a", "b")
 
     # First, each text with one centre: the best of all its groups.
@@ -264,7 +264,7 @@ def _verified_links(docs: DataFrame, texts: DataFrame, size: int, similarity: fl
         open_texts = stored(left.select("node", "root").distinct())
         if links.count() < CENTRES_PAY * open_texts.count():
             rest = stored(bodies.join(open_texts, "node"))
-            return [*found, compare(_possible_pairs(rest, similarity))]
+            return [*found, compare(possible_pairs(rest, similarity))]
         # The new links connect parts; centres have met their whole group and leave it.
         ends = [left.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")).distinct() for c in "ab"]
         joined = stored(components(links.join(ends[0], "a").join(ends[1], "b")

@@ -10,13 +10,13 @@ the order is. Each order thus gives a filter that no similar pair fails:
 * What is kept is counted over all documents and ordered again, from rare to
   frequent. Since several are shared, the rarest of them lie among the first
   here too. Most documents have only shingles of their own there and are done.
-* Pairs that are left must also share a first shingle in the reverse order of
-  hashes before their whole sets are compared.
+* The whole sets of the others are ordered by how rare a shingle is among them.
+  Pairs must share a first one here as well, early enough to have the rest in common.
 
 Documents with equal sets are one set from the start. A shingle that many sets
-share does not make all their pairs: each set first meets only centres of its
-groups. Then every pair that passes the filters and is not yet connected is
-compared, so no connection is lost.
+share does not make all their pairs: each set is first compared with the centre
+of its groups. Every pair that passes all filters and is not yet connected is
+compared after that, so no connection is lost.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.near_duplicates import components
+from shelfrank.llm.near_duplicates import components, possible_pairs, similar_pairs
 from shelfrank.llm.storage import load, stored
 from shelfrank.llm.words import Words, mix, split_words, window_hashes, window_starts
 
@@ -37,13 +37,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # So many shingles does a similar pair share in the first order, if it is long enough.
 SHARED_FIRST = 16
-# Rounds in which sets meet the centres of their groups only.
-CENTRE_ROUNDS = 2
-# Bits of the filter that picks the documents whose sets are needed, whatever
-# their number; a fuller filter lets more through to the exact join after it.
-FILTER_BITS = 1 << 26
-# Bytes that are kept of each shingle's hash to compare two sets.
-HASH_BYTES = 5
+# Bits of the filters that keep most of what is not needed from being shuffled.
+# Their size is fixed; a fuller filter lets more through to the exact join after it.
+FILTER_BITS = 1 << 27
 
 _U = np.uint64
 
@@ -113,118 +109,99 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
                 ["doc_id", "key", "n", "length", "kept", "head"])
 
 
-def _bit(doc_id: str = "doc_id"):
-    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)).alias("bit")
+def _bit(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("bit")
 
 
 def _filter_of(wanted: DataFrame) -> np.ndarray:
-    """A bit map of fixed size with a bit for each wanted document."""
-    found = (wanted.select(_bit()).groupBy(F.expr("bit div 64").alias("at"))
+    """A bit map of fixed size in which each ``bit`` of ``wanted`` is set."""
+    found = (wanted.groupBy(F.expr("bit div 64").alias("at"))
              .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toArrow())
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
     return bits
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch], bits, size: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, key, shingles) of the documents that pass the filter."""
-    for batch in batches:
-        bit = batch.column(2).to_numpy()
-        batch = batch.filter(pa.array((bits.value[bit >> 6] >> (bit & 63) & 1).astype(bool)))
-        for words in split_words(batch.column(1), lower=True):
-            keys, first = shingle_sets(words, size)
-            short = np.ascontiguousarray(keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[words.rows], _binaries(_set_keys(keys, first), np.arange(len(first)) * 16),
-                 _binaries(short, first * HASH_BYTES)], ["doc_id", "key", "shingles"])
-
+def _in_filter(bits: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    return (bits[bit >> 6] >> (bit & 63) & 1).astype(bool)
 
-def _unpacked(x: pa.Scalar) -> np.ndarray:
-    short = np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, HASH_BYTES)
-    wide = np.zeros((len(short), 8), np.uint8)
-    wide[:, -HASH_BYTES:] = short
-    return wide.view(">u8").ravel().astype(np.int64)
 
-
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    both = np.concatenate([a, b])
-    both.sort(kind="stable")
-    return int((both[1:] == both[:-1]).sum())
+def _likely_shared(batches: Iterator[pa.RecordBatch], bits) -> Iterator[pa.RecordBatch]:
+    """(row, token) for the first shingles that pass the filter."""
+    for batch in batches:
+        tokens = batch.column(1).flatten().to_numpy()
+        row = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+        some = _in_filter(bits.value, tokens & (FILTER_BITS - 1))
+        yield pa.RecordBatch.from_arrays([pa.array(row[some]), pa.array(tokens[some])], ["row", "token"])
 
 
-def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Mark the pairs whose sets are similar."""
+def _whole_sets(batches: Iterator[pa.RecordBatch], bits, size: int) -> Iterator[pa.RecordBatch]:
+    """(key, elements) of the documents that pass the filter."""
     for batch in batches:
-        same = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            a, b = _unpacked(x), _unpacked(y)
-            last = [v[-int(necessary(len(v), percent)):] for v in (a, b)]
-            common = _common(a, b) if _common(*last) else 0
-            same.append(100 * common >= percent * (len(a) + len(b) - common))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(same, pa.bool_())], ["a", "b", "same"])
+        batch = batch.filter(pa.array(_in_filter(bits.value, batch.column(1).to_numpy())))
+        for words in split_words(batch.column(0), lower=True):
+            keys, first = shingle_sets(words, size)
+            yield pa.RecordBatch.from_arrays(
+                [_binaries(_set_keys(keys, first), np.arange(len(first)) * 16),
+                 _binaries((keys >> _U(32)).astype(np.uint32), first * 4)], ["key", "elements"])
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
-    """(node, doc_id, key, n, tokens) for each distinct set that shares one of
-    its necessary shingles with another document."""
-    heads = signed.select("row", F.explode("head").alias("token"))
-    counts = heads.groupBy("token").agg(F.count("*").alias("often")).where("often > 1")
-    shared = (heads.join(counts, "token").groupBy("row")
+    """(node, doc_id, key, tokens) for each distinct set that shares one of its
+    necessary shingles with another document."""
+    spark = signed.sparkSession
+    heads = signed.select(F.explode("head").alias("token"))
+    counts = stored(heads.groupBy("token").agg(F.count("*").alias("often")).where("often > 1"))
+    bits = spark.sparkContext.broadcast(_filter_of(
+        counts.select(F.col("token").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit"))))
+    shared = (signed.select("row", "head").mapInArrow(lambda batches: _likely_shared(batches, bits), "row long, token long")
+              .join(counts, "token").groupBy("row")
               .agg(F.array_sort(F.collect_list(F.struct("often", "token"))).alias("shared")))
     # Shingles that no other document has are the rarest and come first.
     left = F.col("kept") - (F.col("length") - F.size("shared"))
-    return stored(signed.select("row", "doc_id", "key", "n", "length", "kept").join(shared, "row")
-                  .where(left > 0)
-                  .select("doc_id", "key", "n", F.slice("shared", F.lit(1), left.cast("int"))["token"].alias("tokens"))
-                  .groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.any_value("n").alias("n"),
-                                      F.any_value("tokens").alias("tokens"))
+    return stored(signed.select("row", "doc_id", "key", "length", "kept").join(shared, "row").where(left > 0)
+                  .select("doc_id", "key", F.slice("shared", F.lit(1), left.cast("int"))["token"].alias("tokens"))
+                  .groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.any_value("tokens").alias("tokens"))
                   .withColumn("node", F.monotonically_increasing_id()))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> list[DataFrame]:
     """Links (a, b) that connect all nodes of similar sets."""
-    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(nodes))
-    sets = stored(docs.select("doc_id", "text", _bit()).mapInArrow(
-        lambda batches: _whole_sets(batches, bits, size),
-        docs.select("doc_id", F.lit(b"").alias("key"), F.lit(b"").alias("shingles")).schema)
-        .join(nodes.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "node"),
-              F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")))
-        .dropDuplicates(["node"]).select("node", "shingles"))
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        sides = [sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab"]
-        return stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "of_a", "of_b")
-                      .mapInArrow(lambda batches: _compared(batches, percent), "a long, b long, same boolean")
-                      .where("same").select("a", "b"))
-
-    rows = nodes.select("node", "n", F.explode("tokens").alias("token"))
+    similarity = percent / 100
+    rows = nodes.select("node", F.explode("tokens").alias("token"))
     several = rows.groupBy("token").agg(F.count("*").alias("met")).where("met > 1")
-    left = stored(rows.join(several, "token"))
+    rows = stored(rows.join(several, "token"))
     # The set that meets the most others is likely the one they were copied from.
-    met = left.groupBy("node").agg(F.struct(F.sum("met").alias("met"), F.col("node").alias("id")).alias("rank"))
-    left = stored(left.join(met, "node").select("token", "node", "n", "rank", F.col("node").alias("root")))
-    found = []
-    for _ in range(CENTRE_ROUNDS):
-        # Each set meets the best set among those it is not connected with yet.
-        parts = left.groupBy("token", "root").agg(F.count("*").alias("size"), F.max("rank").alias("rank"))
-        best = parts.groupBy("token").agg(F.max(F.struct("size", "rank", "root")).alias("best"))
-        pairs = (left.join(best, "token").where("root != best.root").groupBy(F.col("node").alias("a"))
-                 .agg(F.max("best.rank").alias("best")).select("a", F.col("best.id").alias("b")))
-        found.append(similar(pairs))
-        roots = stored(components(reduce(DataFrame.unionByName, found)))
-        left = left.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        open_tokens = left.groupBy("token").agg((F.min("root") != F.max("root")).alias("open")).where("open")
-        left = stored(left.join(open_tokens, "token", "left_semi"))
-    # Of two sets in different parts, at least one is outside the largest part.
-    parts = left.groupBy("token", "root").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("token").agg(F.max(F.struct("size", "root"))["root"].alias("largest"))
-    outside = stored(left.join(largest, "token").where("root != largest"))
-    a, b = (x.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "n")])
-            for x, s in ((outside, "a"), (left, "b")))
-    rest = (a.join(b, "token").where((F.col("root_a") != F.col("root_b"))
-                                     & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
-    return [*found, similar(rest)]
+    met = rows.groupBy("node").agg(F.struct(F.sum("met").alias("met"), F.col("node").alias("id")).alias("rank"))
+    rows = stored(rows.join(met, "node").select("token", "node", "rank"))
+    best = rows.groupBy("token").agg(F.max("rank").alias("best"))
+    centres = stored(rows.join(best, "token").groupBy("node").agg(F.max("best")["id"].alias("centre")))
+
+    wanted = stored(nodes.select("doc_id", "key", "node").join(centres, "node"))
+    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(wanted.select(_bit("doc_id"))))
+    sets = stored(docs.select("text", _bit("doc_id")).mapInArrow(
+        lambda batches: _whole_sets(batches, bits, size), "key binary, elements binary")
+        .dropDuplicates(["key"]).join(wanted.select("key", "node", "centre"), "key").select("node", "centre", "elements"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The similar ones of ``pairs`` (a, b, of_a, of_b)."""
+        return stored(pairs.mapInArrow(lambda batches: similar_pairs(batches, similarity), "a long, b long, same boolean")
+                      .where("same").select("a", "b"))
+
+    middle = sets.join(centres.select("centre").distinct().withColumnRenamed("centre", "node"), "node", "left_semi")
+    first = compared(sets.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b"), F.col("elements").alias("of_a"))
+                     .join(middle.select(F.col("node").alias("b"), F.col("elements").alias("of_b")), "b")
+                     .select("a", "b", "of_a", "of_b"))
+
+    # What shares a shingle and is not connected yet is compared in full.
+    roots = stored(components(first))
+    rows = rows.join(roots, "node", "left").select("token", "node", F.coalesce("root", "node").alias("root"))
+    several = rows.groupBy("token").agg((F.min("root") != F.max("root")).alias("open")).where("open")
+    open_sets = stored(sets.select("node", "elements").join(
+        stored(rows.join(several, "token", "left_semi").select("node", "root").distinct()), "node"))
+    sides = [open_sets.select(F.col("node").alias(c), F.col("elements").alias(f"of_{c}")) for c in "ab"]
+    rest = stored(possible_pairs(open_sets, similarity))
+    return [first, compared(rest.join(sides[0], "a").join(sides[1], "b").select("a", "b", "of_a", "of_b"))]
 
 
 def join_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
