@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import index as ix
 from shelfrank.operators import search
-from shelfrank.operators import ranking
+from shelfrank.operators import ranking, similar
 from shelfrank.operators.ranking import with_global_position
 from shelfrank.session import fresh_dir
 from shelfrank.sinks import text
@@ -205,6 +205,11 @@ def search_click_quality(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
                     (n_opened / F.col("searches")).alias("open_rate")))
 
 
+def similar_products(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Every product's ``k`` most similar others by title, for its page."""
+    return similar.similar_products(_index(spark, tables_dir).postings, k)
+
+
 def overlap_product_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate of the first query by term overlap, weakest first,
     scored from the plain inverted index written as text and read back."""

@@ -20,11 +20,12 @@ CASES = [
     ("streaming_feed_upsert", "user_feed_publish", "rec_feed", ["active_users"]),
     ("streaming_query_answering", "batch_product_search", "search_queries", ["products"]),
     ("streaming_landing_ingest", "raw_landing_ingest", "raw_lines", []),
+    ("streaming_index_update", "product_index_build", "products", []),
     ("streaming_top_notes", "note_quality_daily", "notes", []),
 ]
 
 KEYS = {"notes": "note_id", "list_media": "media_id", "note_labels": "link_id", "rec_feed": "line_no",
-        "search_queries": "query_id", "raw_lines": "line_no"}
+        "search_queries": "query_id", "raw_lines": "line_no", "products": "doc_id"}
 
 
 @pytest.mark.parametrize("stream_job,batch_job,streamed,fixed", CASES)
@@ -69,3 +70,25 @@ def test_a_long_running_stream_can_be_started_and_stopped(spark, tmp_path):
     got = spark_rows(streams.list_media_counts_result(spark, out))[1]
     want = spark_rows(job("list_media_groups")(spark, source).select("list_id", "n"))[1]
     assert same_rows(got, want)[0]
+
+
+def test_a_grown_index_equals_one_built_at_once(spark, tmp_path):
+    """Also the documents, norms and forward index, and while more rows are on
+    their way; a batch that is sent again adds nothing."""
+    from shelfrank.operators.index import build_product_index
+    from shelfrank.sinks.segment_store import add_segment, load_segments
+    products, path = load(spark, data_dir("odd"), "products"), str(tmp_path / "index")
+    half = products.where("doc_id % 8 < 4")
+    with pytest.raises(FileNotFoundError):
+        load_segments(spark, path)
+    add_segment(spark, path, half, 0)
+    opened = load_segments(spark, path)
+    add_segment(spark, path, products.subtract(products).limit(0), 1)
+    add_segment(spark, path, products.where("NOT doc_id % 8 < 4"), 2)
+    add_segment(spark, path, half, 2)
+    for grown, rows in ((opened, half), (load_segments(spark, path), products)):
+        built = build_product_index(rows)
+        for part in ("postings", "docs", "forward"):
+            columns, want = spark_rows(getattr(built, part))
+            ok, detail = same_rows(spark_rows(getattr(grown, part).select(*columns))[1], want)
+            assert ok, (part, detail)
