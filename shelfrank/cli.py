@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-date", help="run date of daily jobs, yyyy-MM-dd")
     parser.add_argument("--now", help="job clock of feed jobs, yyyy-MM-dd HH:mm:ss (UTC)")
     parser.add_argument("--index-path", help="folder of a stored product index; built there if it has none")
+    parser.add_argument("--out-dir", help="folder in which the job keeps what it stores from day to day")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -61,10 +62,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
     job, options = registry[args.job], {}
-    if args.index_path:
-        if "index_path" not in inspect.signature(job).parameters:
-            parser.error(f"{args.job} does not read a stored index")
-        options["index_path"] = args.index_path
+    for name, fault in (("index_path", "does not read a stored index"), ("out_dir", "stores nothing from day to day")):
+        if value := getattr(args, name):
+            if name not in inspect.signature(job).parameters:
+                parser.error(f"{args.job} {fault}")
+            options[name] = value
     spark = build_session(app_name=f"shelfrank-{args.job}")
     if args.run_date:
         spark.conf.set(RUN_DATE_KEY, args.run_date)

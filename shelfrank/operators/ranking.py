@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,28 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return ranked
 
 
+def running_top(day_tops: DataFrame, n: int, day: str = "run_date", score: str = "score",
+                id_col: str = "item_id") -> DataFrame:
+    """The top ``n`` of all rows up to each day, from each day's own top ``n``.
+
+    ``day_tops`` has at most ``n`` scored rows a day; rows without a day count
+    from the start, and one without an id keeps a day that has no others. The
+    ranking of a day needs only that of the day before and the day's own rows,
+    so one task merges them in order, however many rows they were chosen from.
+    """
+    rows = day_tops.select(day, score, id_col)
+    schema = rows.select(day, F.lit(0).alias("rank"), id_col, score).schema
+
+    def merge(table: pd.DataFrame) -> pd.DataFrame:
+        top, merged = table[table[day].isna()], []
+        for when, own in table.groupby(day):
+            top = pd.concat([top, own.dropna(subset=[id_col])]).sort_values([score, id_col], ascending=[False, True]).head(n)
+            merged.append(top.assign(**{day: when, "rank": range(1, len(top) + 1)}))
+        return pd.concat([table.head(0).assign(rank=0), *merged])[schema.names].astype({id_col: "int64"})
+
+    return rows.groupBy().applyInPandas(merge, schema)
+
+
 def sorted_groups(df: DataFrame, key: str, value: str, order: Sequence[Column],
                   values_col: str = "values", count_col: str = "n") -> DataFrame:
     """Secondary sort into arrays: one row per key with ``value`` of every row

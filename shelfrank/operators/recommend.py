@@ -15,11 +15,12 @@ all partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.ranking import rank_by_total_order, rank_groups, rank_within
 from shelfrank.operators.skew import salted_join
+from shelfrank.session import kept
 
 
 def own_notes(notes: DataFrame) -> DataFrame:
@@ -126,6 +127,73 @@ def rank_recs_by_quality(recs: DataFrame, scores: DataFrame, k: int | None = Non
     return ranked.select("user_id", "rank", "note_id", "score")
 
 
+def first_unread(wanted: DataFrame, listed: DataFrame, read: DataFrame, k: int) -> DataFrame:
+    """``(user_id, rank, note_id, score)``: each user's ``k`` best notes of the
+    lists that the user follows.
+
+    ``wanted`` is ``(user_id, list, n_read)`` and ``listed`` ``(list, note_id,
+    score)``; notes in ``read`` ``(user_id, note_id)`` are skipped, of which at
+    most ``n_read`` are in the list. So the first ``k + n_read`` notes of each
+    list are enough, however long it is. They are read in blocks that grow with
+    the place, so a list is never joined as a whole.
+    """
+    order = [F.col("score").desc_nulls_last(), F.col("note_id").asc()]
+
+    def block(place: Column) -> Column:
+        return F.floor(F.log2((place - 1) / k + 1)).cast("int")
+
+    places = rank_by_total_order(listed, ["list"], order, rank_col="place").withColumn("block", block(F.col("place")))
+    last = F.col("n_read") + k
+    blocks = wanted.select("user_id", "list", last.alias("last"), F.explode(F.sequence(F.lit(0), block(last))).alias("block"))
+    offers = (blocks.join(places, ["list", "block"]).where("place <= last")
+              .select("user_id", "note_id", "score").distinct()
+              .join(read, ["user_id", "note_id"], "left_anti"))
+    return rank_within(offers, ["user_id"], order, k=k).select("user_id", "rank", "note_id", "score")
+
+
+def top_recommendations(notes: DataFrame, note_labels: DataFrame, scores: DataFrame, k: int,
+                        users: DataFrame | None = None) -> DataFrame:
+    """The first ``k`` ranks of :func:`rank_recs_by_quality` without making all
+    pairs of users and notes; only for ``users`` ``(user_id)`` if given.
+
+    A user reads as many notes of a label as asked for and written there, so
+    the work grows with the label rows.
+    """
+    labelled, own = labelled_notes(note_labels), own_notes(notes)
+    readers = own if users is None else own.join(users, "user_id", "left_semi")
+    wanted = (readers.join(labelled, "note_id").groupBy("user_id", F.col("label").alias("list"))
+              .agg(F.count(F.lit(1)).alias("n_read")))
+    listed = labelled.join(scores, "note_id", "left").select(F.col("label").alias("list"), "note_id", "score")
+    return first_unread(wanted, listed, own, k)
+
+
+def home_pages(notes: DataFrame, note_labels: DataFrame, scores: DataFrame, active: DataFrame, k: int) -> DataFrame:
+    """``(user_id, place, note_id, source)``: a page of ``k`` notes for every
+    id in ``active``, the best recommendations first (``personal``), then the
+    best scored notes of all (``default``).
+
+    ``active`` holds ids as text. No page shows a note twice or one that its
+    reader wrote.
+    """
+    users = active.select(F.col("user_id").try_cast("long").alias("user_id"), F.col("user_id").alias("reader"))
+    users = users.where(F.col("user_id").cast("string") == F.col("reader")).select("user_id")
+    as_text = F.col("user_id").cast("string").alias("user_id")
+    personal = kept(top_recommendations(notes, note_labels, scores, k, users)
+                    .select(as_text, F.col("rank").alias("place"), "note_id"))
+    own = own_notes(notes).join(users, "user_id", "left_semi").select(as_text, "note_id")
+    read = own.unionByName(personal.select("user_id", "note_id"))
+    filled = personal.groupBy("user_id").agg(F.count(F.lit(1)).alias("filled"))
+    n_read = read.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_read"))
+    readers = (active.join(filled, "user_id", "left").join(n_read, "user_id", "left")
+               .fillna(0, ["filled", "n_read"]).where(F.col("filled") < k))
+    everything = F.lit("").alias("list")
+    default = (first_unread(readers.select("user_id", everything, "n_read"), scores.select(everything, "note_id", "score"), read, k)
+               .join(readers.select("user_id", "filled"), "user_id")
+               .select("user_id", (F.col("rank") + F.col("filled")).alias("place"), "note_id").where(F.col("place") <= k))
+    return (personal.withColumn("source", F.lit("personal")).unionByName(default.withColumn("source", F.lit("default")))
+            .select("user_id", F.col("place").cast("int").alias("place"), "note_id", "source"))
+
+
 def user_rec_lists(recs: DataFrame) -> DataFrame:
     """One row per user with recommendations: the note ids, ascending."""
     return (recs.groupBy("user_id")

@@ -12,11 +12,11 @@ import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators import quality, ranking
-from shelfrank.session import fresh_dir, job_now, run_date as resolve_run_date
+from shelfrank.session import fresh_dir, job_dir, job_now, run_date as resolve_run_date
 from shelfrank.sinks import snapshot, text
 from shelfrank.sources.tables import load
 
@@ -76,10 +76,6 @@ def top_notes_per_label(spark: SparkSession, tables_dir: str, k: int = TOP_N) ->
     return ranked.select("label", F.col("rank").cast("int").alias("rank"), "note_id", "score")
 
 
-def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return out_dir or fresh_dir(spark, job)
-
-
 def _daily_ranking(spark: SparkSession, scores: DataFrame, day: dt.date, out: str,
                    whole_scores: bool) -> DataFrame:
     """Store all scores and the top-N ranking under ``day``, plus the score
@@ -128,7 +124,7 @@ def note_quality_daily(spark: SparkSession, tables_dir: str, run_date: str | Non
     """Daily note job: store every row's score, the top-10 ranking and the
     top feed line under the run date; return the stored ranking."""
     day = resolve_run_date(spark, run_date)
-    out = _out(spark, out_dir, "note_quality_daily")
+    out = job_dir(spark, "note_quality_daily", out_dir)
     return run_note_ranking(spark, load(spark, tables_dir, "notes"), day, out)
 
 
@@ -137,7 +133,7 @@ def list_quality_daily(spark: SparkSession, tables_dir: str, run_date: str | Non
     """Daily list job: store every lists row's whole-number score, the top-10
     ranking and the top feed line (scores as doubles) under the run date."""
     day = resolve_run_date(spark, run_date)
-    out = _out(spark, out_dir, "list_quality_daily")
+    out = job_dir(spark, "list_quality_daily", out_dir)
     ranked = run_list_ranking(spark, load(spark, tables_dir, "lists"),
                               load(spark, tables_dir, "list_media"), day, out)
     return ranked.withColumn("score", F.col("score").cast("long"))
@@ -148,7 +144,7 @@ def home_page_daily_run(spark: SparkSession, tables_dir: str, run_date: str | No
     """One day of the home page: note and list rankings under one run date
     (read once), both stored; returns both rankings with a ``kind`` column."""
     day = resolve_run_date(spark, run_date)
-    out = _out(spark, out_dir, "home_page")
+    out = job_dir(spark, "home_page", out_dir)
     # The two rankings share nothing, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
         notes_job = pool.submit(run_note_ranking, spark, load(spark, tables_dir, "notes"), day,
@@ -161,11 +157,53 @@ def home_page_daily_run(spark: SparkSession, tables_dir: str, run_date: str | No
             .unionByName(lists.withColumn("kind", F.lit("list")).select(*cols)))
 
 
+def note_ranking_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         run_dates: list[str] | None = None) -> DataFrame:
+    """How notes rise and fall: the top-10 notes of every day on which notes
+    changed, ranked over all rows up to that day and those without a time.
+
+    The rankings are stored under their dates in ``out_dir``, the lasting place
+    of the history, and read back with ``previous_rank``, the item's best rank
+    on the date before. With ``run_dates`` only those dates are ranked and
+    replaced. Every note is scored once: a day's ranking is merged from the day
+    before and the day's own top rows.
+    """
+    notes = load(spark, tables_dir, "notes")
+    day = F.to_date("update_time").alias("run_date")
+    dates = notes.select(day).where("run_date IS NOT NULL").distinct()
+    scores = (notes.select("note_id", day, quality.length_score(F.col("content")).alias("score"))
+              .where("score IS NOT NULL").withColumnRenamed("note_id", "item_id"))
+    tops = ranking.rank_within(scores, ["run_date"], [F.col("score").desc(), F.col("item_id").asc()], k=TOP_N)
+    # Days on which only unscored notes changed keep the ranking of the day before.
+    ranked = ranking.running_top(tops.unionByName(dates, allowMissingColumns=True), TOP_N).persist()
+    wanted = dates.where(F.col("run_date").isin([dt.date.fromisoformat(d) for d in run_dates])) if run_dates else dates
+    out = job_dir(spark, "note_ranking_history", out_dir)
+    try:
+        snapshot.write_days(ranked, out, wanted)
+    finally:
+        ranked.unpersist()
+    return ranking_history(spark, out)
+
+
+def ranking_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily rankings with each item's best rank on the date before."""
+    stored = (spark.read.schema("rank int, item_id long, score double, run_date date").parquet(path)
+              .select("run_date", "rank", "item_id", "score"))
+    dates = stored.select("run_date").distinct()
+    # One row a day: the window over all of them stays small.
+    following = dates.select(F.col("run_date").alias("before"),
+                             F.lead("run_date").over(Window.orderBy("run_date")).alias("run_date"))
+    previous = (stored.groupBy(F.col("run_date").alias("before"), "item_id").agg(F.min("rank").alias("previous_rank"))
+                .join(following, "before").drop("before"))
+    return (stored.join(previous, ["run_date", "item_id"], "left")
+            .select("run_date", "rank", "item_id", "score", "previous_rank"))
+
+
 def daily_snapshot_rerun(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the note job for 2026-06-29, 2026-06-30 and 2026-06-29 again into
     one store and read the whole stored ranking back: the rerun replaces its
     own day only."""
-    out = _out(spark, out_dir, "daily_snapshot_rerun")
+    out = out_dir or fresh_dir(spark, "daily_snapshot_rerun")
     notes = load(spark, tables_dir, "notes")
     for day in ("2026-06-29", "2026-06-30", "2026-06-29"):
         run_note_ranking(spark, notes, dt.date.fromisoformat(day), out)

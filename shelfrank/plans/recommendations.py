@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import feed, quality, ranking, recommend
-from shelfrank.session import fresh_dir, job_now, run_date as resolve_run_date
+from shelfrank.session import fresh_dir, job_dir, job_now, run_date as resolve_run_date
 from shelfrank.sinks import kv_store, snapshot, text
 from shelfrank.sources.tables import load
 
@@ -47,19 +47,34 @@ def weighted_note_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.weighted_recs(*_inputs(spark, tables_dir))
 
 
-def _ranked_recs(notes: DataFrame, note_labels: DataFrame, k: int | None = None) -> DataFrame:
-    recs = recommend.recommend_notes(notes, note_labels)
-    bounds = recommend.candidate_bounds(notes, note_labels) if k is None else None
-    return recommend.rank_recs_by_quality(recs, quality.best_note_scores(notes), k=k,
-                                          size_bounds=bounds)
-
-
 def recs_ranked_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's recommendations by note quality, unscored notes last."""
-    ranked = _ranked_recs(*_inputs(spark, tables_dir))
+    notes, note_labels = _inputs(spark, tables_dir)
+    ranked = recommend.rank_recs_by_quality(recommend.recommend_notes(notes, note_labels), quality.best_note_scores(notes),
+                                            size_bounds=recommend.candidate_bounds(notes, note_labels))
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "note_id", "score")
 
 
+def top_note_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each user's ``k`` best recommendations by note quality."""
+    notes, note_labels = _inputs(spark, tables_dir)
+    top = recommend.top_recommendations(notes, note_labels, quality.best_note_scores(notes), k)
+    return top.select("user_id", F.col("rank").cast("int").alias("rank"), "note_id", "score")
+
+
+def personal_home_pages(spark: SparkSession, tables_dir: str, k: int = 10, run_date: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """A home page of ``k`` notes for every active user, stored under the run
+    date: recommendations first, then the best notes of all, so that users who
+    never wrote a note get a full page too."""
+    day = resolve_run_date(spark, run_date)
+    out = job_dir(spark, "personal_home_pages", out_dir)
+    notes, note_labels = _inputs(spark, tables_dir)
+    active = feed.active_ids(load(spark, tables_dir, "active_users"))
+    snapshot.write_snapshot(recommend.home_pages(notes, note_labels, quality.best_note_scores(notes), active, k), out, day)
+    return snapshot.read_snapshot(spark, out, day).select("run_date", "user_id", "place", "note_id", "source")
+
+
 def approx_user_candidate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated recommendation count per user, from label sketches."""
     return recommend.approx_candidate_counts(*_inputs(spark, tables_dir))
@@ -70,7 +85,7 @@ def note_recommendation_daily(spark: SparkSession, tables_dir: str, run_date: st
     """Daily recommendation job: one ``user_id \\t id,id,...`` line per user
     stored under the run date; returns the per-user lists."""
     day = resolve_run_date(spark, run_date)
-    out = out_dir or fresh_dir(spark, "note_recommendation_daily")
+    out = job_dir(spark, "note_recommendation_daily", out_dir)
     lists = recommend.user_rec_lists(recommend.recommend_notes(*_inputs(spark, tables_dir)))
     snapshot.write_snapshot(lists, os.path.join(out, "lists"), day)
     stored = snapshot.read_snapshot(spark, os.path.join(out, "lists"), day).select("user_id", "note_ids")
@@ -93,8 +108,9 @@ def recommendation_feed_publish(spark: SparkSession, tables_dir: str, k: int = 1
     written to the store in batches; returns the rows as the store holds
     them afterwards (the rows sent, for a store that cannot be read back)."""
     notes, note_labels = _inputs(spark, tables_dir)
-    ranked = _ranked_recs(notes, note_labels, k=k)
     active = feed.active_ids(load(spark, tables_dir, "active_users"))
+    users = active.select(F.col("user_id").try_cast("long").alias("user_id")).where("user_id IS NOT NULL").distinct()
+    ranked = recommend.top_recommendations(notes, note_labels, quality.best_note_scores(notes), k, users)
     rows = feed.rec_feed_rows(ranked, active, job_now(spark, now), k=k, suffix=suffix, days=days)
     target = store or kv_store.FileKeyValueStore(fresh_dir(spark, "rec_feed_store"))
     kv_store.publish_rows(rows, target, batch_size=batch_size)
@@ -158,7 +174,7 @@ def label_popularity_daily(spark: SparkSession, tables_dir: str, run_date: str |
     """Store :func:`label_popularity` under the run date (a rerun replaces
     only that day) and return the stored day, to follow how shelves grow."""
     day = resolve_run_date(spark, run_date)
-    out = out_dir or fresh_dir(spark, "label_popularity_daily")
+    out = job_dir(spark, "label_popularity_daily", out_dir)
     snapshot.write_snapshot(label_popularity(spark, tables_dir), out, day)
     return (snapshot.read_snapshot(spark, out, day)
             .select("run_date", "label", "n_notes", "n_authors"))

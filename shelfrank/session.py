@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RUN_DATE_KEY = "spark.shelfrank.runDate"
 NOW_KEY = "spark.shelfrank.now"
@@ -70,6 +70,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local_path(sc.getCheckpointDir() or configured)
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for stored job outputs (snapshots, indexes, stores).
 
@@ -87,6 +93,15 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """Where a job keeps what it stores from day to day: ``out_dir``, else the
+    job's folder under ``spark.shelfrank.workDir``. Without either there is no
+    lasting place, and each run gets a folder of its own."""
+    if out_dir:
+        return out_dir
+    return work_dir(spark, job) if spark.conf.get(WORK_DIR_KEY, None) else fresh_dir(spark, job)
+
+
 def run_date(spark: SparkSession, value: str | dt.date | None = None) -> dt.date:
     """The run date of a daily job: the argument, else the session setting
     ``spark.shelfrank.runDate``, else today in UTC."""
