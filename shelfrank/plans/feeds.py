@@ -45,10 +45,10 @@ def user_feed_publish(spark: SparkSession, tables_dir: str, suffix: str = feed.D
     """Active users' feed lines as expiring keys, written to the store in
     batches of at most ``batch_size``; returns the rows as the store holds
     them afterwards."""
-    rows = feed.feed_rows(active_feed_rows(spark, tables_dir), job_now(spark, now),
-                          suffix=suffix, days=days)
+    clock = job_now(spark, now)
+    rows = feed.feed_rows(active_feed_rows(spark, tables_dir), clock, suffix=suffix, days=days)
     target = store or kv_store.FileKeyValueStore(fresh_dir(spark, "user_feed_store"))
-    kv_store.publish_rows(rows, target, batch_size=batch_size)
+    kv_store.publish_rows(rows, target, batch_size=batch_size, now=clock)
     if isinstance(target, kv_store.FileKeyValueStore):
-        return target.read(spark)
+        return target.read(spark, clock)
     return rows

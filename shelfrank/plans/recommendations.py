@@ -108,14 +108,15 @@ def recommendation_feed_publish(spark: SparkSession, tables_dir: str, k: int = 1
     written to the store in batches; returns the rows as the store holds
     them afterwards (the rows sent, for a store that cannot be read back)."""
     notes, note_labels = _inputs(spark, tables_dir)
+    clock = job_now(spark, now)
     active = feed.active_ids(load(spark, tables_dir, "active_users"))
     users = active.select(F.col("user_id").try_cast("long").alias("user_id")).where("user_id IS NOT NULL").distinct()
     ranked = recommend.top_recommendations(notes, note_labels, quality.best_note_scores(notes), k, users)
-    rows = feed.rec_feed_rows(ranked, active, job_now(spark, now), k=k, suffix=suffix, days=days)
+    rows = feed.rec_feed_rows(ranked, active, clock, k=k, suffix=suffix, days=days)
     target = store or kv_store.FileKeyValueStore(fresh_dir(spark, "rec_feed_store"))
-    kv_store.publish_rows(rows, target, batch_size=batch_size)
+    kv_store.publish_rows(rows, target, batch_size=batch_size, now=clock)
     if isinstance(target, kv_store.FileKeyValueStore):
-        return target.read(spark)
+        return target.read(spark, clock)
     return rows
 
 

@@ -12,6 +12,7 @@ knows, which is what the jobs use when no external store is configured.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import sys
 import time
@@ -47,28 +48,37 @@ class FileKeyValueStore(BatchStore):
     folder for each write.
 
     Reading resolves each key to its row with the greatest version, so a
-    written key replaces any earlier value and expiry.
+    written key replaces any earlier value and expiry. The time at which a row
+    expires is stored with it, and expired keys are not returned.
     """
 
+    _SCHEMA = "key string, value string, ttl_seconds long, expires_at timestamp, v long, run string"
+
     def __init__(self, path: str):
         self.path = path
 
-    def write(self, rows: DataFrame, batch_size: int, version: int) -> int:
-        """Add ``rows`` in files of at most ``batch_size``; returns how many."""
+    def write(self, rows: DataFrame, version: int, now: dt.datetime | None = None) -> int:
+        """Add ``rows``, written at ``now``; returns how many."""
         folder = f"{self.path}/v={version:020d}/run={uuid.uuid4().hex}"
-        rows = rows.select("key", "value", "ttl_seconds")
-        rows.write.option("maxRecordsPerFile", batch_size).json(folder)
-        return rows.sparkSession.read.schema(rows.schema).json(folder).count()
+        expiry = F.timestamp_seconds(F.unix_seconds(F.lit(now or _clock())) + F.col("ttl_seconds"))
+        rows.select("key", "value", "ttl_seconds", expiry.alias("expires_at")).write.parquet(folder)
+        return rows.sparkSession.read.parquet(folder).count()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current ``(key, value, ttl_seconds)`` of every key; none if nothing
-        was ever written."""
+    def read(self, spark: SparkSession, now: dt.datetime | None = None) -> DataFrame:
+        """``(key, value, ttl_seconds)`` of every key that holds at ``now``;
+        none if nothing was ever written."""
         folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         if not folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder):
             return spark.createDataFrame([], "key string, value string, ttl_seconds long")
-        rows = spark.read.schema("key string, value string, ttl_seconds long, v long, run string").json(self.path)
-        latest = F.max_by(F.struct("value", "ttl_seconds"), F.struct("v", "run", "value", "ttl_seconds"))
-        return rows.groupBy("key").agg(latest.alias("row")).select("key", "row.value", "row.ttl_seconds")
+        rows = spark.read.schema(self._SCHEMA).parquet(self.path)
+        latest = F.max_by(F.struct("value", "ttl_seconds", "expires_at"), F.struct("v", "run", "value", "ttl_seconds"))
+        return (rows.groupBy("key").agg(latest.alias("row")).select("key", "row.*")
+                .where(F.col("expires_at").isNull() | (F.col("expires_at") > F.lit(now or _clock())))
+                .select("key", "value", "ttl_seconds"))
+
+
+def _clock() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _batches(rows: Iterable, batch_size: int) -> Iterable[list[dict]]:
@@ -83,15 +93,23 @@ def _batches(rows: Iterable, batch_size: int) -> Iterable[list[dict]]:
 
 
 def publish_rows(rows: DataFrame, store: BatchStore, batch_size: int = 50,
-                 version: int | None = None) -> int:
-    """Write ``(key, value, ttl_seconds)`` rows to ``store`` in batches of at
-    most ``batch_size`` per partition; returns the number of rows written."""
+                 version: int | None = None, now: dt.datetime | None = None) -> int:
+    """Write ``(key, value, ttl_seconds)`` rows to ``store``; reports and
+    returns the number of rows written. An external store gets them in batches
+    of at most ``batch_size`` per partition, a folder in files of normal size.
+    ``now`` is the time from which the rows' seconds count."""
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
     version = version if version is not None else time.time_ns()
     if isinstance(store, FileKeyValueStore):
-        return store.write(rows, batch_size, version)
-    write = store.batch_writer(version)
+        written = store.write(rows, version, now)
+    else:
+        written = _send(rows, store.batch_writer(version), batch_size)
+    log.info("published %d rows", written)
+    return written
+
+
+def _send(rows: DataFrame, write: BatchWriter, batch_size: int) -> int:
     # Updated inside an action, so each successful task counts once.
     counter = rows.sparkSession.sparkContext.accumulator(0)
 
@@ -101,6 +119,4 @@ def publish_rows(rows: DataFrame, store: BatchStore, batch_size: int = 50,
             counter.add(len(batch))
 
     rows.foreachPartition(run)
-    written = counter.value
-    log.info("published %d rows in batches of at most %d", written, batch_size)
-    return written
+    return counter.value

@@ -267,17 +267,41 @@ def test_java_trim_keeps_inner_and_wide_space(spark):
 
 
 def test_publish_sends_batches_of_fifty(spark, tmp_path):
-    from shelfrank.sinks.kv_store import FileKeyValueStore, publish_rows
+    from shelfrank.sinks.kv_store import BatchStore, publish_rows
+
+    class Recorder(BatchStore):
+        """Stands for an external store: notes each batch in a file of its own."""
+
+        def batch_writer(self, version):
+            folder = str(tmp_path)
+
+            def write(batch):
+                import uuid
+                with open(f"{folder}/{uuid.uuid4().hex}.batch", "w") as f:
+                    f.write("\n".join(r["key"] for r in batch))
+            return write
+
     rows = spark.createDataFrame([(f"k{i}", str(i), 60) for i in range(120)],
                                  "key string, value string, ttl_seconds long").coalesce(1)
-    store = FileKeyValueStore(str(tmp_path / "store"))
-    assert publish_rows(rows, store, batch_size=50, version=1) == 120
-    sizes = sorted(len(p.read_text().splitlines()) for p in (tmp_path / "store").rglob("part-*.json"))
-    assert sizes == [20, 50, 50]
-    assert store.read(spark).count() == 120
-    publish_rows(spark.createDataFrame([("k1", "new", 5)], "key string, value string, ttl_seconds long"),
-                 store, version=2)
-    assert as_map(store.read(spark), "key", "value")["k1"] == "new"
+    assert publish_rows(rows, Recorder(), batch_size=50) == 120
+    assert sorted(len(p.read_text().splitlines()) for p in tmp_path.glob("*.batch")) == [20, 50, 50]
+
+
+def test_stored_keys_are_replaced_and_expire(spark, tmp_path, caplog):
+    from shelfrank.sinks.kv_store import FileKeyValueStore, publish_rows
+    kind, store = "key string, value string, ttl_seconds long", FileKeyValueStore(str(tmp_path / "store"))
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(f"k{i}", str(i), 60) for i in range(120)], kind).coalesce(1)
+    with caplog.at_level("INFO"):
+        assert publish_rows(rows, store, version=1, now=now) == 120
+    assert "published 120 rows" in caplog.text
+    assert len(list((tmp_path / "store").rglob("part-*"))) == 1
+    publish_rows(spark.createDataFrame([("k1", "new", 5), ("k2", "stays", None)], kind), store, version=2, now=now)
+    assert as_map(store.read(spark, now), "key", "value") == {f"k{i}": str(i) for i in range(120)} | {"k1": "new", "k2": "stays"}
+    # The newest row of a key decides: its older value does not come back.
+    later = as_map(store.read(spark, now + dt.timedelta(seconds=30)), "key", "value")
+    assert "k1" not in later and len(later) == 119
+    assert as_map(store.read(spark, now + dt.timedelta(days=1)), "key", "value") == {"k2": "stays"}
 
 
 def test_published_rows_are_found_on_any_file_system(spark, tmp_path):
