@@ -88,9 +88,9 @@ def _meet(sent: DataFrame, bits: int) -> DataFrame:
     def meet(table: pa.Table) -> pa.Table:
         once = [np.frombuffer(x.as_buffer(), kind) for x in table.column("once")]
         more = [np.frombuffer(x.as_buffer(), kind) for x in table.column("more")]
-        names, counts = np.unique(np.concatenate(once + more), return_counts=True)
-        shared = names[counts > 1]
-        found = [x[np.isin(x, shared)].tobytes() for x in once]
+        _, name, counts = np.unique(np.concatenate(once + more), return_inverse=True, return_counts=True)
+        shared = np.split((counts > 1)[name], np.cumsum([len(x) for x in once]))
+        found = [x[known].tobytes() for x, known in zip(once, shared)]
         return pa.table({"chunk": table.column("chunk"), "range": table.column("range"),
                          "shared": pa.array(found, pa.binary())})
 
