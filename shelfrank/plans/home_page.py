@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import quality, ranking
 from shelfrank.session import fresh_dir, job_dir, job_now, run_date as resolve_run_date
 from shelfrank.sinks import snapshot, text
-from shelfrank.sources.tables import load
+from shelfrank.sources.tables import is_directory, load
 
 TOP_N = 10
 
@@ -185,6 +185,27 @@ def note_ranking_history(spark: SparkSession, tables_dir: str, out_dir: str | No
     return ranking_history(spark, out)
 
 
+def note_version_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each note with the period in which it was current, so
+    that any past day can be ranked again.
+
+    The versions are kept in ``out_dir``. Only those that are not there yet are
+    added, so later runs merge what has arrived since, in any order. Periods
+    follow from the stored versions on reading.
+    """
+    out = job_dir(spark, "note_version_history", out_dir)
+    fields = ["note_id", "update_time", "user_id", "content", "rating"]
+    arrived = load(spark, tables_dir, "notes").select(*fields).dropDuplicates(["note_id", "update_time"])
+    if is_directory(spark, out):
+        held = spark.read.schema(arrived.schema).parquet(out).select(F.col("note_id").alias("_id"), F.col("update_time").alias("_time"))
+        arrived = arrived.join(held, (F.col("note_id") == F.col("_id")) & F.col("update_time").eqNullSafe(F.col("_time")), "left_anti")
+    arrived.write.mode("append").parquet(out)
+    stored = spark.read.schema(arrived.schema).parquet(out).dropDuplicates(["note_id", "update_time"])
+    in_time = Window.partitionBy("note_id").orderBy(F.col("update_time").asc_nulls_first())
+    return stored.select("note_id", F.row_number().over(in_time).alias("version"), "user_id", "content", "rating",
+                         F.col("update_time").alias("valid_from"), F.lead("update_time").over(in_time).alias("valid_to"))
+
+
 def ranking_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored daily rankings with each item's best rank on the date before."""
     stored = (spark.read.schema("rank int, item_id long, score double, run_date date").parquet(path)

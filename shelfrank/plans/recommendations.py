@@ -7,16 +7,19 @@ Every job takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import feed, quality, ranking, recommend
-from shelfrank.session import fresh_dir, job_dir, job_now, run_date as resolve_run_date
+from shelfrank.session import fresh_dir, job_dir, job_now, kept, run_date as resolve_run_date
 from shelfrank.sinks import kv_store, snapshot, text
 from shelfrank.sources.tables import load
 
+log = logging.getLogger(__name__)
+
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, tables_dir, "notes"), load(spark, tables_dir, "note_labels")
@@ -62,6 +65,32 @@ def top_note_recommendations(spark: SparkSession, tables_dir: str, k: int = 10)
     return top.select("user_id", F.col("rank").cast("int").alias("rank"), "note_id", "score")
 
 
+def recommendation_save_quality(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """How many of the ``k`` notes recommended to a user are notes that the
+    user saved in their own lists; reports precision and recall over all users.
+
+    ``(user_id, recommended, saved, hits, precision, recall)`` for users with
+    both recommendations and saved notes. Own notes do not count as saved.
+    """
+    notes, note_labels = _inputs(spark, tables_dir)
+    owners = load(spark, tables_dir, "lists").select("list_id", "user_id").distinct()
+    note_id = F.col("payload_2").try_cast("long")
+    saved = (load(spark, tables_dir, "list_media").where((F.col("media_type") == "2") & (note_id.cast("string") == F.col("payload_2")))
+             .select("list_id", note_id.alias("note_id")).distinct().join(owners, "list_id")
+             .select("user_id", "note_id").distinct()
+             .join(recommend.own_notes(notes), ["user_id", "note_id"], "left_anti"))
+    top = recommend.top_recommendations(notes, note_labels, quality.best_note_scores(notes), k)
+    marked = (top.select("user_id", "note_id", F.lit(1).alias("recommended"), F.lit(0).alias("saved"))
+              .unionByName(saved.select("user_id", "note_id", F.lit(0).alias("recommended"), F.lit(1).alias("saved")))
+              .groupBy("user_id", "note_id").agg(F.max("recommended").alias("recommended"), F.max("saved").alias("saved")))
+    hits = F.sum(F.col("recommended") * F.col("saved")).alias("hits")
+    users = kept(marked.groupBy("user_id").agg(F.sum("recommended").alias("recommended"), F.sum("saved").alias("saved"), hits)
+                 .where("recommended > 0 AND saved > 0"))
+    total = users.agg(F.sum("hits") / F.sum("recommended"), F.sum("hits") / F.sum("saved")).first()
+    log.info("precision %s and recall %s over all users", *total)
+    return users.select("*", (F.col("hits") / F.col("recommended")).alias("precision"), (F.col("hits") / F.col("saved")).alias("recall"))
+
+
 def personal_home_pages(spark: SparkSession, tables_dir: str, k: int = 10, run_date: str | None = None,
                         out_dir: str | None = None) -> DataFrame:
     """A home page of ``k`` notes for every active user, stored under the run

@@ -32,6 +32,19 @@ def test_history_keeps_other_days_and_empties_a_day_without_ranking(spark, tmp_p
     assert found.where("run_date = '2026-01-04'").count() == 3
 
 
+def test_versions_that_arrive_later_are_merged(spark, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "versions")
+    kind = "note_id long, user_id long, content string, rating string, update_time timestamp"
+    rows = [(1, 7, "b", "4", at(3)), (1, 7, "", None, None), (2, 8, None, "5", at(1)), (1, 7, "a", "4", at(2)), (1, 7, "b", "5", at(6))]
+    for arrived in (rows[:2], rows[:2], rows[2:4], rows[1:]):
+        spark.createDataFrame(arrived, kind).write.mode("overwrite").parquet(f"{folder}/notes.parquet")
+        found = home_page.note_version_history(spark, folder, out_dir=out).collect()
+    day = lambda t: t and t.day
+    assert sorted((r["note_id"], r["version"], r["content"], day(r["valid_from"]), day(r["valid_to"])) for r in found) == [
+        (1, 1, "", None, 2), (1, 2, "a", 2, 3), (1, 3, "b", 3, 6), (1, 4, "b", 6, None), (2, 1, None, 1, None)]
+    assert spark.read.parquet(out).count() == 5
+
+
 def test_history_without_times_is_empty(spark, tmp_path):
     spark.createDataFrame([(1, "a", None)], KIND).write.parquet(str(tmp_path / "notes.parquet"))
     assert home_page.note_ranking_history(spark, str(tmp_path), out_dir=str(tmp_path / "history")).collect() == []

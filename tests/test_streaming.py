@@ -20,6 +20,7 @@ CASES = [
     ("streaming_feed_upsert", "user_feed_publish", "rec_feed", ["active_users"]),
     ("streaming_query_answering", "batch_product_search", "search_queries", ["products"]),
     ("streaming_landing_ingest", "raw_landing_ingest", "raw_lines", []),
+    ("streaming_search_trends", "streaming_search_trends", "search_queries", []),
     ("streaming_index_update", "product_index_build", "products", []),
     ("streaming_top_notes", "note_quality_daily", "notes", []),
 ]
