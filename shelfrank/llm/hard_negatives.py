@@ -31,7 +31,9 @@ LOWEST_PERCENT = 80
 # Anchors sent to the executors at once.
 BLOCK_ANCHORS = 20_000
 # Anchors compared with a batch of vectors at once, which bounds a task's memory.
-STEP_ANCHORS = 256
+STEP_ANCHORS = 32
+# Pairs of an anchor and a vector that are scored in full at once, for the same reason.
+STEP_PAIRS = 1 << 16
 # Bits of each anchor component when bits are counted.
 ANCHOR_BITS = 8
 
@@ -154,6 +156,15 @@ def _read(batch: pa.RecordBatch, dimensions: int) -> tuple[np.ndarray, np.ndarra
             Codes(signs, batch.column(4).to_numpy(), batch.column(5).to_numpy()))
 
 
+def _scores(anchors: np.ndarray, a: np.ndarray, vectors: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """The integer products of the pairs (a, v)."""
+    score = np.zeros(len(a), np.int64)
+    for at in range(0, len(a), STEP_PAIRS):
+        part = slice(at, at + STEP_PAIRS)
+        score[part] = np.einsum("ij,ij->i", anchors[a[part]], vectors[v[part]])
+    return score
+
+
 def _nearest_alike(batches: Iterator[pa.RecordBatch], shared, size: int) -> Iterator[pa.RecordBatch]:
     """This task's best vectors of each anchor's own label."""
     anchors: _Anchors = shared.value
@@ -169,7 +180,7 @@ def _nearest_alike(batches: Iterator[pa.RecordBatch], shared, size: int) -> Iter
             reached = (np.partition(sure, -size, axis=1)[:, -size] if sure.shape[1] >= size
                        else np.full(len(sure), -np.inf))
             a, v = np.nonzero(alike & (high >= np.maximum(reached, best.least[part])[:, None]))
-            best.add(a + at, np.einsum("ij,ij->i", anchors.vectors[a + at], vectors[v]), ids[v])
+            best.add(a + at, _scores(anchors.vectors, a + at, vectors, v), ids[v])
     yield best.batch()
 
 
@@ -192,7 +203,7 @@ def _nearest_unlike(batches: Iterator[pa.RecordBatch], shared, size: int, percen
             a, v = np.nonzero((anchors.labels[part, None] != labels) & (high >= needed[part, None])
                               & (low <= top[part, None]))
             a += at
-            score = np.einsum("ij,ij->i", anchors.vectors[a], vectors[v])
+            score = _scores(anchors.vectors, a, vectors, v)
             for k in range(int(np.diff(first).max(initial=0))):
                 slot = first[a] + k
                 own = slot < first[a + 1]
