@@ -8,18 +8,23 @@ built index, one at a time or as a batch. Every job takes
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import index as ix
 from shelfrank.operators import search
-from shelfrank.operators import ranking, similar
+from shelfrank.operators import learned_ranking, ranking, similar
 from shelfrank.operators.ranking import with_global_position
-from shelfrank.session import fresh_dir
+from shelfrank.session import fresh_dir, job_dir, kept
 from shelfrank.sinks import text
 from shelfrank.sinks.index_store import load_index, store_index
+from shelfrank.sinks.model_store import store_model
 from shelfrank.sources.tables import load
 
+log = logging.getLogger(__name__)
+
 
 def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "products")
@@ -205,6 +210,37 @@ def search_click_quality(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
                     (n_opened / F.col("searches")).alias("open_rate")))
 
 
+def learned_search_ranking(spark: SparkSession, tables_dir: str, k: int = 5, index_path: str | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Every query text's ``k`` best products in an order learned from clicks:
+    ``(text, rank, doc_id, score, held_out)``.
+
+    One text in five is held out: its clicks only measure the model. The model
+    is stored with the mean reciprocal rank of the products opened there, in
+    its own order and in that of cosine; see :func:`model_store.load_model`.
+    Clicks on products that do not match the query's text count nowhere, and
+    one search opens a product once."""
+    index = open_or_build(spark, tables_dir, index_path)
+    queries = _queries(spark, tables_dir).select("query_id", "text")
+    texts = queries.select("text").distinct()
+    held_out = learned_ranking.held_out(F.col("text"))
+    opened = (load(spark, tables_dir, "search_clicks").select("query_id", "doc_id").distinct()
+              .join(queries, "query_id").groupBy("text", "doc_id").agg(F.count(F.lit(1)).alias("opened")))
+    matched = opened.join(learned_ranking.features(index, opened.select("text").distinct()),
+                          ["text", "doc_id"], "right")
+    rows = kept(matched.withColumn("opened", F.coalesce("opened", F.lit(0))))
+    model = learned_ranking.fit(rows.where(~held_out))
+    ranked = kept(model.rank(index, texts, k))
+    measured = rows.where(held_out & (F.col("opened") > 0)).select("text", "doc_id", "opened")
+    by_cosine = search.search_batch(index, measured.select(F.col("text").alias("query_id"), "text").distinct(),
+                                    "cosine", k).withColumnRenamed("query_id", "text")
+    quality = {"learned": learned_ranking.mean_reciprocal_rank(ranked, measured),
+               "cosine": learned_ranking.mean_reciprocal_rank(by_cosine, measured)}
+    log.info("mean reciprocal rank on held-out texts: %s", quality)
+    store_model(spark, model, quality, job_dir(spark, "search_ranking_model", out_dir))
+    return ranked.withColumn("held_out", held_out)
+
+
 def similar_products(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Every product's ``k`` most similar others by title, for its page."""
     return similar.similar_products(_index(spark, tables_dir).postings, k)
