@@ -25,8 +25,14 @@ from shelfrank.llm.storage import load
 SAMPLE_PAGES = 2_000
 WORD_SCORE = 1.0
 LOWEST_SCORE = -2.0
-
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# How far up an end tag finds its element. Only pages with that many elements
+# left open inside each other are that deep, such as hundreds of unclosed "<b>".
+MAX_DEPTH = 100
+
+# Quotes hold a value only after "="; a tag that is never closed lasts until
+# the end. No part is tried twice, so damaged pages take no longer.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)"""
+                    r"|<[!?][^>]*(?:>|\Z)", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements whose text is not parsed for tags.
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
@@ -39,6 +45,10 @@ _ASIDE_MARKS = {
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies",
     "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# Words that may stand beside them in one name: "comment-list" is no article
+# text, but "has-comments", "content-sidebar" and "related-work" may be.
+_PLACES = set("area articles bar block bottom box buttons container form global inner items left links list main "
+              "page posts primary right secondary section site slot stories thread top unit wrapper".split())
 # Elements that do not end a block of text.
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr".split())
@@ -64,13 +74,15 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in ("html", "body", "article", "main") or not attributes:
         return False
     marks = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower()
-    return any(m in _ASIDE_MARKS for m in re.split(r"[^a-z0-9]+", marks))
+    names = [set(re.findall(r"[a-z]+", name)) for name in marks.split()]
+    return any(n & _ASIDE_MARKS and n <= _ASIDE_MARKS | _PLACES for n in names)
 
 
 def _innermost(opened: list[str], names: set[str], until: set[str]) -> int:
     """The place of the innermost open element of ``names``, or the end of
-    ``opened`` if there is none inside the innermost of ``until``."""
-    for i in range(len(opened) - 1, -1, -1):
+    ``opened`` if there is none inside the innermost of ``until``. Elements
+    deeper than ``MAX_DEPTH`` below the innermost are not looked at."""
+    for i in range(len(opened) - 1, max(-1, len(opened) - 1 - MAX_DEPTH), -1):
         if opened[i] in names:
             return i
         if opened[i] in until:
@@ -115,7 +127,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         if skip is not None and end <= skip:
             skip = None
         if not closing and name in _RAW:
-            last = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            last = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = last.end() if last else len(page)
         elif not closing and name not in _VOID:
             if skip is None:
@@ -146,7 +158,7 @@ def tag_scores(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str,
 
     counts = (labelled.where(chosen).select("html").mapInArrow(count, "tag string, inside long, outside long")
               .groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-              .orderBy(F.desc(F.col("inside") + F.col("outside"))).limit(1_000).collect())
+              .collect())
     return {r["tag"]: float(np.clip(np.log((r["inside"] + 1) / (r["outside"] + 1)), LOWEST_SCORE, -0.01))
             for r in counts}
 
