@@ -311,7 +311,11 @@ def test_model_scores_count_all_words_and_beat_even_odds(docs, tokenizer):
 def test_attention_gradients_and_windows():
     rng = np.random.default_rng(3)
     texts = [rng.integers(0, 50, n) for n in (0, 1, 31, 32, 33, 500)]
-    model = attention.fit(texts, 51, 50, steps=20)
+    counts = np.bincount(np.concatenate([*texts, [50] * len(texts)]).astype(int), minlength=51)
+    model = attention.start(counts, 50)
+    classes = attention.coded(model, texts)
+    attention.expect_pairs(model, attention.count_pairs(classes))
+    assert attention.improve(model, classes, 0) == attention.LEAST_STEPS
     c, y = rng.integers(0, 40, (2, 3, 8))
     _, g = model.gradients(c, y)
     for name in ("embed", "query", "key", "value", "out", "pair", "place"):
