@@ -57,6 +57,15 @@ def test_restart_resumes_without_loss_or_doubles(spark, tmp_path, stream_job, ba
     assert ok, detail
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id AS media_id", "id % 7 AS list_id", "'1' AS media_type")
+    rows.repartition(6).write.parquet(str(tmp_path / "tables" / "list_media.parquet"))
+    out = tmp_path / "out"
+    counts = job("streaming_list_media_counts")(spark, str(tmp_path / "tables"), out_dir=str(out))
+    assert counts.agg(F.sum("n")).first()[0] == 60
+    assert len(list((out / "updates").glob("batch=*"))) == 1
+
+
 def test_a_long_running_stream_can_be_started_and_stopped(spark, tmp_path):
     from shelfrank.streaming import jobs as streams
     source = data_dir("sf0.001")
