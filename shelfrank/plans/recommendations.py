@@ -105,7 +105,7 @@ def personal_home_pages(spark: SparkSession, tables_dir: str, k: int = 10, run_d
 
 
 def approx_user_candidate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated recommendation count per user, from label sketches."""
+    """Recommendation count per user, found without making the pairs."""
     return recommend.approx_candidate_counts(*_inputs(spark, tables_dir))
 
 
@@ -189,8 +189,7 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: authors, authors with at least one recommendation, their
     share, and the smallest, mean and largest recommendation count."""
     notes, note_labels = _inputs(spark, tables_dir)
-    per_user = (recommend.recommend_notes(notes, note_labels)
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
+    per_user = recommend.recommendation_counts(notes, note_labels)
     stats = per_user.agg(F.count(F.lit(1)).alias("n_with_recs"), F.min("n").alias("min_recs"),
                          F.avg("n").alias("mean_recs"), F.max("n").alias("max_recs"))
     n_authors = notes.select(F.count_distinct("user_id")).scalar()
