@@ -6,6 +6,7 @@ import datetime as dt
 
 from shelfrank import cli
 from shelfrank.plans import home_page
+from shelfrank.session import RUN_DATE_KEY
 
 KIND = "note_id long, content string, update_time timestamp"
 
@@ -53,6 +54,10 @@ def test_history_without_times_is_empty(spark, tmp_path):
 def test_the_command_line_names_the_lasting_folder(spark, tmp_path):
     source, out = str(tmp_path / "tables"), tmp_path / "daily"
     spark.createDataFrame([(1, "abc", at(1))], KIND).selectExpr("*", "'5' AS rating").write.parquet(f"{source}/notes.parquet")
-    for result in ("first", "second"):
-        cli.main(["note_quality_daily", source, str(tmp_path / result), "--run-date", "2026-01-01", "--out-dir", str(out)])
+    day = spark.conf.get(RUN_DATE_KEY)
+    try:
+        for result in ("first", "second"):
+            cli.main(["note_quality_daily", source, str(tmp_path / result), "--run-date", "2026-01-01", "--out-dir", str(out)])
+    finally:  # the command line shares the tests' session
+        spark.conf.set(RUN_DATE_KEY, day)
     assert spark.read.parquet(str(out / "ranking")).count() == 1
