@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.operators import recommend
 from shelfrank.plans import recommendations
@@ -67,3 +68,20 @@ def test_pages_of_a_day_are_replaced(spark, tmp_path, tables):
         assert found.count() == 8
     assert spark.read.parquet(out).groupBy("run_date").count().count() == 2
     assert spark.read.parquet(out).count() == 16
+
+
+def test_pairs_are_not_shuffled_and_hold_across_blocks(spark):
+    # Made-up labels: note i carries labels i % 3 and i % 5, and user i % 4 wrote it.
+    notes = spark.createDataFrame([(i, i % 4) for i in range(40)], "note_id long, user_id long")
+    labels = spark.createDataFrame([(i, f"l{i % m}") for i in range(50) for m in (3, 5)], "note_id long, label string")
+    listed = recommend.labelled_notes(labels).withColumn("n", F.lit(1).cast("long"))
+    wanted = recommend.user_label_set(notes, labels).withColumn("n", F.lit(2).cast("long"))
+    pairs = recommend._pairs(listed, wanted, recommend.own_notes(notes), block_rows=20)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("FlatMapGroupsInArrow")]
+    mine = {}
+    for r in wanted.collect():
+        mine.setdefault(r["user_id"], set()).add(r["label"])
+    weights = {(u, i): 2 * len({f"l{i % 3}", f"l{i % 5}"} & mine[u]) for u in mine for i in range(50) if i >= 40 or i % 4 != u}
+    got = [tuple(r) for r in pairs.collect()]
+    assert sorted(got) == sorted((*pair, n) for pair, n in weights.items() if n)
