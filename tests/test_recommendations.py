@@ -4,6 +4,7 @@ up for the tests."""
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,22 @@ def test_recommendations_are_counted_without_making_pairs(spark, tables, block_r
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, every.collect()))
 
 
+@pytest.mark.parametrize("block_rows", [50, 1_000_000])
+def test_lists_are_recommended_without_shuffling_pairs(spark, tables, block_rows):
+    notes, labels, _ = tables
+    rng = random.Random(3)
+    held = spark.createDataFrame([(i, n) for i in range(30) for n in rng.sample(range(640), 40)], "list_id long, note_id long")
+    owners = spark.createDataFrame([(i, i % 7) for i in range(30)] + [(3, None)], "list_id long, user_id long")
+    best = recommend.recommend_lists(notes, labels, held, owners, 4, block_rows)
+    scored = (recommend.recommend_notes(notes, labels).join(held, "note_id").groupBy("user_id", "list_id").count()
+              .join(owners, ["user_id", "list_id"], "left_anti"))
+    want = defaultdict(list)
+    for r in scored.collect():
+        want[r["user_id"]].append((-r["count"], r["list_id"]))
+    rows = [(u, i + 1, n, -score) for u, found in want.items() for i, (score, n) in enumerate(sorted(found)[:4])]
+    assert sorted(map(tuple, best.collect())) == sorted(rows)
+
+
 def test_every_reader_gets_a_page(spark, tables):
     notes, labels, scores = tables
     active = spark.createDataFrame([("1",), ("2",), ("007",), ("guest",)], "user_id string")
