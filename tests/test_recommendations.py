@@ -43,6 +43,15 @@ def test_recommendations_are_counted_without_making_pairs(spark, tables, block_r
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, every.collect()))
 
 
+@pytest.mark.parametrize("block_rows", [50, 1_000_000])
+def test_ranks_need_no_sorted_pairs(spark, tables, block_rows):
+    notes, labels, scores = tables
+    ranked = recommend.ranked_recommendations(notes, labels, scores, block_rows)
+    every = recommend.rank_recs_by_quality(recommend.recommend_notes(notes, labels), scores)
+    assert sorted(map(str, ranked.collect())) == sorted(map(str, every.collect()))
+    assert "Window [row_number" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("block_rows", [50, 1_000_000])
 def test_lists_are_recommended_without_shuffling_pairs(spark, tables, block_rows):
     notes, labels, _ = tables
