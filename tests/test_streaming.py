@@ -66,6 +66,18 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     assert len(list((out / "updates").glob("batch=*"))) == 1
 
 
+def test_the_recommendation_stream_keeps_no_pairs(spark, tmp_path):
+    """Nine authors of made-up notes share a label, so pairs are many more than label rows."""
+    spark.range(90).selectExpr("id AS note_id", "id % 9 AS user_id").write.parquet(str(tmp_path / "tables" / "notes.parquet"))
+    rows = spark.range(90).selectExpr("id AS note_id", "'x' AS label")
+    out, found = tmp_path / "out", None
+    for part in ("note_id < 40", "note_id >= 40", "note_id < 50"):
+        rows.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "tables" / "note_labels.parquet"))
+        found = job("streaming_note_recommendations")(spark, str(tmp_path / "tables"), out_dir=str(out))
+    assert found.count() == found.distinct().count() == 9 * 80
+    assert not (out / "_checkpoint" / "state").exists()
+
+
 def test_a_long_running_stream_can_be_started_and_stopped(spark, tmp_path):
     from shelfrank.streaming import jobs as streams
     source = data_dir("sf0.001")
