@@ -43,7 +43,7 @@ def test_recommendations_are_counted_without_making_pairs(spark, tables, block_r
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, every.collect()))
 
 
-@pytest.mark.parametrize("block_rows", [50, 1_000_000])
+@pytest.mark.parametrize("block_rows", [300, 1_000_000])
 def test_ranks_need_no_sorted_pairs(spark, tables, block_rows):
     notes, labels, scores = tables
     ranked = recommend.ranked_recommendations(notes, labels, scores, block_rows)
@@ -52,7 +52,18 @@ def test_ranks_need_no_sorted_pairs(spark, tables, block_rows):
     assert "Window [row_number" not in ranked._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("block_rows", [50, 1_000_000])
+@pytest.mark.parametrize("block_rows", [300, 1_000_000])
+def test_the_notes_of_a_user_are_listed_where_they_are_found(spark, tables, block_rows):
+    notes, labels, _ = tables
+    lists = recommend.user_rec_lists(notes, labels, block_rows)
+    want = defaultdict(list)
+    for r in recommend.recommend_notes(notes, labels).orderBy("note_id").collect():
+        want[r["user_id"]].append(r["note_id"])
+    assert {r["user_id"]: r["note_ids"] for r in lists.collect()} == want and lists.count() == len(want)
+    assert ("collect_list" in lists._jdf.queryExecution().executedPlan().toString()) == (block_rows == 300)
+
+
+@pytest.mark.parametrize("block_rows", [300, 1_000_000])
 def test_lists_are_recommended_without_shuffling_pairs(spark, tables, block_rows):
     notes, labels, _ = tables
     rng = random.Random(3)
