@@ -180,6 +180,19 @@ def test_word_encoder_equals_the_tokenizer(tokenizer, text):
     assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_that_differ_in_marks_are_encoded_once(tokenizer):
+    encoder = token_files.WordEncoder(tokenizer)
+    list(encoder.encode([b"stem! (stem) Stem?! stem's"]))
+    assert [w for w in encoder.ids if b"stem" in w] in ([b"stem", b"(stem"], [b"(stem", b"stem"])
+    # Random strings, made up of what a tokenizer may treat alike or apart.
+    rng = random.Random(2)
+    parts = [*"abZ01 .,!?'\"-_<>|=$é́ßİΣς÷ñÿ中ﬁ̸\u00a0\u3000\n\x1cª²", "'ll", "<|endoftext|>", "don't", " "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    for text, ids, e in zip(texts, encoder.encode([t.encode() for t in texts]), expected):
+        assert np.frombuffer(ids, "<u4").tolist() == e.ids, repr(text)
+
+
 def test_contamination_equals_brute_force(spark, docs):
     rows = made_up()
     items = [(1, " ".join(words(rows[5][1])[3:30])), (2, "AB cd"), (3, None), (4, "."), (5, rows[9][1]), (5, rows[9][1]),
