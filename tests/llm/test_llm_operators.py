@@ -345,6 +345,20 @@ def test_attention_gradients_and_windows():
     assert model.score(texts) == pytest.approx([model.score([t])[0] for t in texts], rel=1e-4)
 
 
+@pytest.mark.parametrize("n", [2, 20, 34, 1_000_000])
+def test_training_visits_every_class(n):
+    model, seen = attention.start(np.ones(50), 49), np.zeros(n, bool)
+
+    def gradients(before, after):
+        seen[after] = True
+        return 0.0, {k: np.zeros_like(v) for k, v in model.p.items()}
+
+    model.gradients = gradients
+    for turn in range(attention.ROUNDS):
+        assert attention.improve(model, np.arange(n), turn) >= attention.LEAST_STEPS
+    assert seen[1:].all()
+
+
 def test_mix_meets_targets_and_reruns_agree(docs):
     plan = mixing.plan_mix(docs).collect()
     assert sorted(map(str, plan)) == sorted(map(str, mixing.plan_mix(docs).collect()))
