@@ -40,6 +40,9 @@ BANDS, BAND_ROWS = 32, 6
 COUNTERS = 1 << 22
 # Rounds of centres go on while one finds so many links for each open text.
 CENTRES_PAY = 0.02
+# Bits of the filters that keep most of what is not needed from being shuffled.
+# Their size is fixed; a fuller filter lets more through to the exact join after it.
+FILTER_BITS = 1 << 27
 
 _U = np.uint64
 
@@ -106,16 +109,35 @@ def _bands(batches: Iterator[pa.RecordBatch], bands: int, rows: int, size: int)
             ["doc_id", "key", "bands"])
 
 
-def _elements(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """(node, elements) for (node, text): the text's weighted elements by 32
-    bits each, enough to compare two texts."""
+def bit(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("bit")
+
+
+def filter_of(wanted: DataFrame) -> np.ndarray:
+    """A bit map of fixed size in which each ``bit`` of ``wanted`` is set."""
+    found = (wanted.groupBy(F.expr("bit div 64").alias("at"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return bits
+
+
+def in_filter(bits: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    return (bits[bit >> 6] >> (bit & 63) & 1).astype(bool)
+
+
+def _elements(batches: Iterator[pa.RecordBatch], bits, size: int) -> Iterator[pa.RecordBatch]:
+    """(doc_id, key, elements) for those of (doc_id, key, bit, text) that pass
+    the filter: the text's weighted elements by 32 bits each, enough to compare
+    two texts."""
     for batch in batches:
+        batch = batch.filter(pa.array(in_filter(bits.value, batch.column(2).to_numpy())))
         rows = []
-        for words in split_words(batch.column(1)):
+        for words in split_words(batch.column(3)):
             keys, first = weighted_elements(words, size)
             short = (keys >> _U(32)).astype(np.uint32)
             rows += [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["node", "elements"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.binary())], ["doc_id", "key", "elements"])
 
 
 def similar_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -226,9 +248,11 @@ def _verified_links(docs: DataFrame, texts: DataFrame, size: int, similarity: fl
     left = stored(left.join(ranks, "node").select("band", "node", "rank"))
     # The texts to compare, each once, found by the row that stands for it.
     wanted = stored(texts.join(left.select("node").distinct(), "node", "left_semi").select("doc_id", "key", "node"))
-    bodies = stored(docs.select("doc_id", text_key(), "text").join(wanted, ["doc_id", "key"])
-                    .dropDuplicates(["doc_id", "key"]).select("node", "text")
-                    .mapInArrow(lambda batches: _elements(batches, size), "node long, elements binary"))
+    bits = docs.sparkSession.sparkContext.broadcast(filter_of(wanted.select(bit("doc_id"))))
+    read = docs.select("doc_id", text_key(), bit("doc_id"), "text")
+    bodies = stored(read.mapInArrow(lambda batches: _elements(batches, bits, size),
+                                    read.select("doc_id", "key", F.lit(b"").alias("elements")).schema)
+                    .join(wanted, ["doc_id", "key"]).dropDuplicates(["doc_id", "key"]).select("node", "elements"))
 
     def compare(pairs: DataFrame) -> DataFrame:
         """The links among ``pairs``."""

@@ -29,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.near_duplicates import components, possible_pairs, similar_pairs
+from shelfrank.llm.near_duplicates import (FILTER_BITS, bit, components, filter_of, in_filter, possible_pairs,
+                                           similar_pairs)
 from shelfrank.llm.storage import load, stored
 from shelfrank.llm.words import Words, mix, split_words, window_hashes, window_starts
 
@@ -37,9 +38,6 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # So many shingles does a similar pair share in the first order, if it is long enough.
 SHARED_FIRST = 16
-# Bits of the filters that keep most of what is not needed from being shuffled.
-# Their size is fixed; a fuller filter lets more through to the exact join after it.
-FILTER_BITS = 1 << 27
 
 _U = np.uint64
 
@@ -109,36 +107,19 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
                 ["doc_id", "key", "n", "length", "kept", "head"])
 
 
-def _bit(column: str):
-    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("bit")
-
-
-def _filter_of(wanted: DataFrame) -> np.ndarray:
-    """A bit map of fixed size in which each ``bit`` of ``wanted`` is set."""
-    found = (wanted.groupBy(F.expr("bit div 64").alias("at"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).toArrow())
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
-    return bits
-
-
-def _in_filter(bits: np.ndarray, bit: np.ndarray) -> np.ndarray:
-    return (bits[bit >> 6] >> (bit & 63) & 1).astype(bool)
-
-
 def _likely_shared(batches: Iterator[pa.RecordBatch], bits) -> Iterator[pa.RecordBatch]:
     """(row, token) for the first shingles that pass the filter."""
     for batch in batches:
         tokens = batch.column(1).flatten().to_numpy()
         row = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
-        some = _in_filter(bits.value, tokens & (FILTER_BITS - 1))
+        some = in_filter(bits.value, tokens & (FILTER_BITS - 1))
         yield pa.RecordBatch.from_arrays([pa.array(row[some]), pa.array(tokens[some])], ["row", "token"])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], bits, size: int) -> Iterator[pa.RecordBatch]:
     """(key, elements) of the documents that pass the filter."""
     for batch in batches:
-        batch = batch.filter(pa.array(_in_filter(bits.value, batch.column(1).to_numpy())))
+        batch = batch.filter(pa.array(in_filter(bits.value, batch.column(1).to_numpy())))
         for words in split_words(batch.column(0), lower=True):
             keys, first = shingle_sets(words, size)
             yield pa.RecordBatch.from_arrays(
@@ -152,7 +133,7 @@ def _candidates(signed: DataFrame) -> DataFrame:
     spark = signed.sparkSession
     heads = signed.select(F.explode("head").alias("token"))
     counts = stored(heads.groupBy("token").agg(F.count("*").alias("often")).where("often > 1"))
-    bits = spark.sparkContext.broadcast(_filter_of(
+    bits = spark.sparkContext.broadcast(filter_of(
         counts.select(F.col("token").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit"))))
     shared = (signed.select("row", "head").mapInArrow(lambda batches: _likely_shared(batches, bits), "row long, token long")
               .join(counts, "token").groupBy("row")
@@ -178,8 +159,8 @@ def _links(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> list[D
     centres = stored(rows.join(best, "token").groupBy("node").agg(F.max("best")["id"].alias("centre")))
 
     wanted = stored(nodes.select("doc_id", "key", "node").join(centres, "node"))
-    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(wanted.select(_bit("doc_id"))))
-    sets = stored(docs.select("text", _bit("doc_id")).mapInArrow(
+    bits = docs.sparkSession.sparkContext.broadcast(filter_of(wanted.select(bit("doc_id"))))
+    sets = stored(docs.select("text", bit("doc_id")).mapInArrow(
         lambda batches: _whole_sets(batches, bits, size), "key binary, elements binary")
         .dropDuplicates(["key"]).join(wanted.select("key", "node", "centre"), "key").select("node", "centre", "elements"))
 

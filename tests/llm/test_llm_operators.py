@@ -12,6 +12,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,13 @@ def test_language_of_clear_texts_and_of_nothing(spark):
     assert found[102]["language"] == "vo" and found[100]["language"] is None
 
 
+def test_texts_that_nothing_resembles_are_left_out_before_the_join(spark):
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "key": [b"a", b"b"], "bit": [70, 71], "text": ["x y", "y z"]})
+    bits = near_duplicates.filter_of(spark.createDataFrame([(71,)], "bit long"))
+    found = list(near_duplicates._elements([rows], SimpleNamespace(value=bits), 5))
+    assert [b.column(0).to_pylist() for b in found] == [[2]]
+
+
 def test_a_rare_language_is_known_among_many_texts(spark):
     rows = spark.range(60_000).selectExpr("id AS doc_id", "if(id = 7, 'is', 'en') AS lang",
                                           "if(id = 7, 'þetta er íslenska', 'this is english') AS text")
