@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,27 +150,26 @@ def identify(docs: DataFrame, declared: Column | None = None, host: Column | Non
                            F.lit(0.0).alias(new[1]), F.lit(False).alias(new[2]))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("array<double>")
-    def letters(texts: pa.Array) -> pa.Array:
-        return _lists(shared.value.score(texts))
+    def known(rows: np.ndarray, scores: np.ndarray) -> pa.Array:
+        """One list for each text, null where it has no letters."""
+        return pc.if_else(pa.array(scores.any(axis=1)), _lists(rows), None)
 
     @F.arrow_udf("array<double>")
-    def vote(scores: pa.Array) -> pa.Array:
-        return _lists(_shares(_matrix(scores, n)))
+    def vote(texts: pa.Array) -> pa.Array:
+        scores = shared.value.score(texts)
+        return known(_shares(scores), scores)
 
     host = (F.col("source") if host is None else host).cast("string")
     scored = docs.withColumns({
         "_declared": F.lower(F.substring_index((F.col("lang") if declared is None else declared).cast("string"), "-", 1)),
         "_host": host, "_site": F.substring_index(host, ".", -2),
-        "_suffix": F.when(F.instr(host, ".") > 0, F.substring_index(host, ".", -1)),
-        "_text": letters("text")})
-    judged = F.exists("_text", lambda x: x != 0)
+        "_suffix": F.when(F.instr(host, ".") > 0, F.substring_index(host, ".", -1))})
 
     # One pass over the texts; all groups are sums of its small result.
     keys = ("_declared", "_suffix", "_site", "_host")
     sums = F.array(*[F.sum(F.col("_vote")[i]) for i in range(n)])
-    groups = stored(scored.where(judged).select(*keys, vote("_text").alias("_vote"))
-                    .groupBy(*keys).agg(sums.alias("_vote")))
+    groups = stored(scored.select(*keys, vote("text").alias("_vote"))
+                    .groupBy(*keys).agg(sums.alias("_vote")).where("_vote[0] IS NOT NULL"))
     total = np.array(groups.agg(sums).first()[0], float)
     total[np.isnan(total)] = 0
     for key in keys:
@@ -177,16 +177,18 @@ def identify(docs: DataFrame, declared: Column | None = None, host: Column | Non
                                     .agg(sums.alias(f"{key}_votes"))), key, "left")
 
     @F.arrow_udf("array<double>")
-    def posterior(text: pa.Array, declared: pa.Array, suffix: pa.Array, site: pa.Array,
+    def posterior(texts: pa.Array, declared: pa.Array, suffix: pa.Array, site: pa.Array,
                   host: pa.Array) -> pa.Array:
-        return _lists(fuse(*(_matrix(c, n) for c in (text, declared, suffix, site, host)), total))
+        scores = shared.value.score(texts)
+        return known(fuse(scores, *(_matrix(c, n) for c in (declared, suffix, site, host)), total), scores)
 
     best = F.array_max("_posterior")
     language = F.element_at(F.array(*map(F.lit, model.languages)),
                             F.array_position("_posterior", best).cast("int"))
-    return (scored.withColumn("_posterior", posterior("_text", *[f"{key}_votes" for key in keys]))
-            .withColumn("_posterior", F.when(judged, F.col("_posterior")))
-            .withColumns({"language": F.when(judged, language), "confidence": F.coalesce(best, F.lit(0.0))})
+    # As the name says, Spark then never repeats it for a filter on the result.
+    once = posterior.asNondeterministic()
+    return (scored.withColumn("_posterior", once("text", *[f"{key}_votes" for key in keys]))
+            .withColumns({"language": F.when(F.col("_posterior").isNotNull(), language), "confidence": F.coalesce(best, F.lit(0.0))})
             .withColumn("accepted", F.col("language").isNotNull() & (F.col("confidence") >= min_confidence))
             .select(*names, *new))
 

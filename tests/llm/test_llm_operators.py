@@ -49,6 +49,10 @@ def docs(spark):
     return spark.createDataFrame(made_up(), DOCS)
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def nothing(spark):
     return spark.createDataFrame([], DOCS)
@@ -76,6 +80,10 @@ def test_language_of_clear_texts_and_of_nothing(spark):
     assert found[102]["language"] == "vo" and found[100]["language"] is None
 
 
+def test_accepted_texts_are_judged_by_one_python_step(docs):
+    assert plan_of(language.identify(docs).where("accepted")).count("ArrowEvalPython") == 1
+
+
 def test_texts_that_nothing_resembles_are_left_out_before_the_join(spark):
     rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "key": [b"a", b"b"], "bit": [70, 71], "text": ["x y", "y z"]})
     bits = near_duplicates.filter_of(spark.createDataFrame([(71,)], "bit long"))
